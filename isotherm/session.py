@@ -50,7 +50,7 @@ def scratch_dir(spark: SparkSession) -> str:
     Raises when it is unset: jobs that cut lineage or stage tables must not
     fall back to a machine-local folder on a cluster.
     """
-    value = spark.conf.get(CHECKPOINT_KEY, None)
+    value = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
     if not value:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         value = jdir.get() if jdir.isDefined() else None
@@ -62,7 +62,6 @@ def scratch_dir(spark: SparkSession) -> str:
         # folder is shared by construction. Set it once for the session.
         import tempfile
         value = tempfile.mkdtemp(prefix="isotherm-")
-        spark.conf.set(CHECKPOINT_KEY, value)
         spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
 
