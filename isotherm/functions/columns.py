@@ -128,7 +128,7 @@ def value_label(value: str | Column) -> Column:
     rounded = F.round(shortest, 2).cast("decimal(38,2)")
     return (F.when(value.isNull(), F.lit(None).cast("string"))
             .when(F.isnan(value), F.lit("NaN"))
-            .otherwise(F.format_string("%.2f", rounded)))
+            .otherwise(rounded.cast("string")))
 
 
 def prefix_label(c: str | Column, prefix: str = DATE_LABEL_PREFIX) -> Column:
