@@ -83,7 +83,7 @@ def parse_date_text(text: str | Column) -> Column:
     """A real calendar date written y-m-d with a four-digit year and one- or
     two-digit month and day; NULL for anything else (month 13, Feb 30, ...)."""
     text = col_of(text)
-    return F.when(text.rlike(DATE_TEXT_PATTERN), F.try_to_date(text, F.lit("y-M-d")))
+    return F.when(text.rlike(DATE_TEXT_PATTERN), F.try_to_date(text, "y-M-d"))
 
 
 def is_measure_text(text: str | Column) -> Column:
