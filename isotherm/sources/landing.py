@@ -67,14 +67,19 @@ def prepared_lines(lines: DataFrame, all_trailing_cr: bool = False) -> DataFrame
     """Cleaned lines of every file with ``kind`` and a ``skip`` flag (blank,
     or equal to the file's cleaned first line).
 
-    The first lines form a one-row-per-file table joined back on file_name;
-    adaptive execution broadcasts it, so a very large file is never gathered
-    into one task.
+    When the input already carries each file's ``first_line`` (files read
+    whole, as ``read_text_files`` and the file stream do), it is used
+    directly. Otherwise the first lines form a one-row-per-file table joined
+    back on file_name; adaptive execution broadcasts it, so a very large file
+    is never gathered into one task.
     """
     cleaned = lines.withColumn("text", clean_line("line", all_trailing_cr)).withColumn(
         "kind", file_kind("file_name"))
-    first = cleaned.where(F.col("line_no") == 1).select("file_name", F.col("text").alias("first_text"))
-    joined = cleaned.join(first, "file_name", "left")
+    if "first_line" in lines.columns:
+        joined = cleaned.withColumn("first_text", clean_line("first_line", all_trailing_cr)).drop("first_line")
+    else:
+        first = cleaned.where(F.col("line_no") == 1).select("file_name", F.col("text").alias("first_text"))
+        joined = cleaned.join(first, "file_name", "left")
     skip = (F.col("text") == "") | F.col("text").eqNullSafe(F.col("first_text"))
     return joined.withColumn("skip", skip).drop("first_text")
 
@@ -154,22 +159,45 @@ def parse_series_lines(lines: DataFrame) -> DataFrame:
         "kind", dt.alias("dt"), F.coalesce(parse_measure_text(f1), F.lit(0.0)).alias("value"))
 
 
+def file_lines(files: DataFrame, root: str) -> DataFrame:
+    """Cut whole files (``path``, ``modified``, ``value``) into lines:
+    file_name relative to ``root``, line_no (1-based), line, the file's
+    first_line and arrived_at (the file's modification time). A final newline
+    does not make an extra empty line. Works on batch and streaming frames."""
+    rel = F.regexp_extract(F.col("path"), "^.*?" + _escape_root(root) + "/(.*)$", 1)
+    body = F.split(F.regexp_replace("value", r"\n\z", ""), "\n", -1)
+    exploded = files.select(rel.alias("file_name"), F.col("modified").alias("arrived_at"),
+                            F.element_at(body, 1).alias("first_line"),
+                            F.posexplode(body).alias("pos", "line"))
+    return exploded.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line",
+                           "first_line", "arrived_at")
+
+
+def _whole_files(reader, path: str) -> DataFrame:
+    return reader.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("modified"), "value")
+
+
 def read_text_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """Read every file under ``root`` as lines: file_name (path relative to
-    ``root``), line_no (1-based) and line.
+    """Read every file under ``root`` as lines (see ``file_lines``).
 
     Each file is read whole and cut at newlines, which keeps line numbers
-    exact; delivered files are bounded batches, so one file fits a task. A
-    final newline does not make an extra empty line.
+    exact and gives every line its file's first line without a join;
+    delivered files are bounded batches, so one file fits a task.
     """
     root = root.rstrip("/")
-    raw = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-           .option("pathGlobFilter", pattern).text(root)
-           .select(F.col("_metadata.file_path").alias("path"), "value"))
-    rel = F.regexp_extract(F.col("path"), "^.*?" + _escape_root(root) + "/(.*)$", 1)
-    body = F.regexp_replace("value", r"\n\z", "")
-    exploded = raw.select(rel.alias("file_name"), F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
-    return exploded.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern)
+    return file_lines(_whole_files(reader, root), root)
+
+
+def stream_text_files(spark: SparkSession, root: str, glob: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """A file stream over ``root/glob`` with the fixed text schema, oldest
+    files first, cut into lines like ``read_text_files``."""
+    root = root.rstrip("/")
+    reader = (spark.readStream.format("text").option("maxFilesPerTrigger", max_files_per_trigger)
+              .option("latestFirst", "false"))
+    return file_lines(_whole_files(reader, f"{root}/{glob}"), root)
 
 
 def _escape_root(root: str) -> str:
