@@ -82,3 +82,21 @@ def poisson_sample(df: DataFrame, fraction: float, seed: int, key_cols: list[str
 def spark_sample(df: DataFrame, fraction: float, seed: int, with_replacement: bool = False) -> DataFrame:
     """Spark's own sampler: reproducible for the same seed and partition layout."""
     return df.sample(withReplacement=with_replacement, fraction=fraction, seed=seed)
+
+
+def drop_null_records(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Rows where none of the given columns (default: all) is NULL, e.g. the
+    rows a per-row function rejected by returning NULL."""
+    return df.dropna(how="any", subset=columns)
+
+
+def nest(df: DataFrame, keys: list[str], name: str = "value") -> DataFrame:
+    """Pack the non-key columns into one struct column next to the keys."""
+    rest = [c for c in df.columns if c not in keys]
+    return df.select(*keys, F.struct(*rest).alias(name))
+
+
+def unnest(df: DataFrame, name: str = "value") -> DataFrame:
+    """Spread a struct column back into top-level columns."""
+    others = [c for c in df.columns if c != name]
+    return df.select(*others, f"{name}.*")

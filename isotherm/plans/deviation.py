@@ -177,3 +177,29 @@ SELECT dt, coalesce(land_avg_temp, 0.0) AS baseline_value FROM global_temps ORDE
 SUM_COUNT_BY_KEY_SQL = """
 SELECT dt, sum(coalesce(avg_temp, 0.0)) AS total, count(*) AS n FROM country_temps GROUP BY dt
 """
+
+
+def sum_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of readings per month over all countries, empty readings as zero."""
+    panel = tables.country_temps(spark, data_dir).select("dt", "avg_temp")
+    return series.sum_by(panel, "dt")
+
+
+SUM_BY_KEY_SQL = """
+SELECT dt, sum(coalesce(avg_temp, 0.0)) AS total FROM country_temps GROUP BY dt
+"""
+
+
+def join_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every baseline row paired with the panel mean of its month (inner
+    join; repeated baseline months give repeated pairs)."""
+    means = series.panel_means(tables.country_temps(spark, data_dir))
+    base = series.baseline_values(tables.global_temps(spark, data_dir))
+    return compare.align(base, means)
+
+
+JOIN_SERIES_SQL = """
+WITH means AS (SELECT dt, avg(coalesce(avg_temp, 0.0)) AS panel_mean FROM country_temps GROUP BY dt)
+SELECT g.dt, coalesce(g.land_avg_temp, 0.0) AS baseline_value, m.panel_mean
+FROM global_temps g JOIN means m ON g.dt = m.dt
+"""

@@ -13,6 +13,8 @@ CASES = [
     (dv.panel_mean_series, dv.PANEL_MEAN_SERIES_SQL, True),
     (dv.baseline_series, None, False),
     (dv.sum_count_by_key, dv.SUM_COUNT_BY_KEY_SQL, False),
+    (dv.sum_by_key, dv.SUM_BY_KEY_SQL, False),
+    (dv.join_series, dv.JOIN_SERIES_SQL, False),
 ]
 
 
