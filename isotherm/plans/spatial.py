@@ -177,13 +177,20 @@ FROM city_temps WHERE {USABLE} AND right(latitude, 1) IN ('N', 'S') GROUP BY 1,
 
 
 def latitude_band_decade_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean city temperature per decade and ten-degree band of signed latitude."""
-    rows = climate.usable(tables.city_temps(spark, data_dir)).select(
-        decade_of("dt").alias("decade"),
-        (F.floor(signed_coordinate("latitude") / 10) * 10).cast("int").alias("band"),
-        "avg_temp").where(F.col("band").isNotNull())
-    return rows.groupBy("decade", "band").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("avg_temp").alias("mean_temp"))
+    """Mean city temperature per decade and ten-degree band of signed latitude.
+
+    Readings are first reduced per (decade, latitude text) to a sum and a
+    count, so the coordinate text is parsed once per distinct latitude and
+    decade rather than once per reading; the partial states are then merged
+    per band."""
+    rows = climate.usable(tables.city_temps(spark, data_dir))
+    per_lat = rows.groupBy(decade_of("dt").alias("decade"), "latitude").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("avg_temp").alias("total"))
+    banded = per_lat.select(
+        "decade", (F.floor(signed_coordinate("latitude") / 10) * 10).cast("int").alias("band"),
+        "n", "total").where(F.col("band").isNotNull())
+    return banded.groupBy("decade", "band").agg(
+        F.sum("n").alias("n"), (F.sum("total") / F.sum("n")).alias("mean_temp"))
 
 
 LATITUDE_BAND_DECADE_MEANS_SQL = f"""
