@@ -124,7 +124,7 @@ def value_label(value: str | Column) -> Column:
     """Two-decimal label rounded half away from zero from the value's shortest
     decimal form (so 2.675 gives 2.68), minus sign kept, NaN as 'NaN'."""
     value = col_of(value)
-    shortest = value.cast("string").cast("decimal(38,10)")
+    shortest = value.cast("string").try_cast("decimal(38,10)")
     rounded = F.round(shortest, 2).cast("decimal(38,2)")
     return (F.when(value.isNull(), F.lit(None).cast("string"))
             .when(F.isnan(value), F.lit("NaN"))

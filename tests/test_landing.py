@@ -19,7 +19,7 @@ DATE = re.compile(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})")
 def py_clean(line):
     if line.endswith("\r"):
         line = line[:-1]
-    if line.startswith("﻿"):
+    if line.startswith("\ufeff"):
         line = line[1:]
     return line
 
