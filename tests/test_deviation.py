@@ -46,3 +46,11 @@ def test_flagship_plan_is_top1_not_full_sort(spark, sf001):
     plan = dv.largest_deviation(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_steps_match_sql(spark, sf001, odd):
+    from isotherm.plans import steps
+    for data_dir in (sf001, odd):
+        check_against_sql(steps.drop_header_rows(spark, data_dir), steps.DROP_HEADER_ROWS_SQL, data_dir)
+        check_against_sql(steps.split_fields(spark, data_dir), steps.SPLIT_FIELDS_SQL, data_dir)
+        check_against_sql(steps.filter_nonzero_pairs(spark, data_dir), steps.FILTER_NONZERO_PAIRS_SQL, data_dir)
