@@ -44,6 +44,39 @@ def local_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+# Settings the jobs are designed around. ``apply_recommended_settings`` sets
+# each only where the session leaves it unset.
+RECOMMENDED_SETTINGS = {
+    # Re-plan at stage boundaries: broadcast sides whose runtime size is small,
+    # coalesce tiny shuffle partitions, split skewed ones.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    # Split skewed partitions of rebalances and aggregations feeding writes too.
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    # Scan splits sized for executor memory.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # Month and date values are calendar dates; timestamps are read as UTC.
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def apply_recommended_settings(spark: SparkSession) -> dict[str, str]:
+    """Set each recommended runtime setting that neither the launch
+    configuration nor this session has set; returns the settings applied."""
+    already = {r[0] for r in spark.sql("SET").collect()}
+    already |= {k for k, _ in spark.sparkContext.getConf().getAll()}
+    applied = {}
+    for key, value in RECOMMENDED_SETTINGS.items():
+        if key not in already and spark.conf.isModifiable(key):
+            spark.conf.set(key, value)
+            applied[key] = value
+    return applied
+
+
 def scratch_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
