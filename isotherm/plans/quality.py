@@ -142,3 +142,49 @@ SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY dt ORDER BY loaded_at DESC, land_avg_temp DESC NULLS LAST) AS rn
   FROM global_temps) WHERE rn = 1
 """
+
+
+def revision_delay_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country: country-months, how many were loaded more than once, their
+    share, and the median and largest delay in days between a month's first
+    and last load. Rows are reduced per (country, dt) first."""
+    per_key = _panel(spark, data_dir).groupBy("country", "dt").agg(
+        F.min("loaded_at").alias("first_load"), F.max("loaded_at").alias("last_load"),
+        F.count(F.lit(1)).alias("rows"))
+    delay = (F.unix_micros("last_load") - F.unix_micros("first_load")) / 86_400_000_000.0
+    revised = per_key.withColumn("delay_days", F.when(F.col("last_load") > F.col("first_load"), delay))
+    return revised.groupBy("country").agg(
+        F.count(F.lit(1)).alias("months"),
+        F.count("delay_days").alias("revised_months"),
+        (F.count("delay_days") / F.count(F.lit(1))).alias("revised_share"),
+        F.percentile_approx("delay_days", 0.5, 10000).alias("median_delay_days"),
+        F.max("delay_days").alias("max_delay_days"))
+
+
+def global_consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Global-series rows whose columns contradict each other: the mean land
+    maximum below the minimum, the land mean outside [minimum, maximum], or a
+    negative uncertainty. One row per (dt, loaded_at, check)."""
+    g = tables.global_temps(spark, data_dir)
+    uncertainties = [c for c in g.columns if c.endswith("_uncertainty")]
+    checks = [
+        ("max_below_min", F.col("land_max_temp") < F.col("land_min_temp")),
+        ("mean_outside_min_max", (F.col("land_avg_temp") < F.col("land_min_temp"))
+         | (F.col("land_avg_temp") > F.col("land_max_temp"))),
+        ("negative_uncertainty", F.greatest(*[F.coalesce(F.col(c) < 0, F.lit(False)) for c in uncertainties])),
+    ]
+    flagged = g.select("dt", "loaded_at", F.explode(F.array(*[
+        F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks])).alias("check"))
+    return flagged.where(F.col("check").isNotNull())
+
+
+GLOBAL_CONSISTENCY_CHECKS_SQL = """
+SELECT dt, loaded_at, 'max_below_min' AS "check" FROM global_temps WHERE land_max_temp < land_min_temp
+UNION ALL
+SELECT dt, loaded_at, 'mean_outside_min_max' FROM global_temps
+WHERE land_avg_temp < land_min_temp OR land_avg_temp > land_max_temp
+UNION ALL
+SELECT dt, loaded_at, 'negative_uncertainty' FROM global_temps
+WHERE land_avg_temp_uncertainty < 0 OR land_max_temp_uncertainty < 0 OR land_min_temp_uncertainty < 0
+   OR land_ocean_avg_temp_uncertainty < 0
+"""

@@ -138,3 +138,31 @@ def test_epoch_seconds_before_1970(spark):
     from isotherm.functions.columns import epoch_seconds
     df = spark.sql("SELECT DATE'1743-11-01' AS d")
     assert df.select(epoch_seconds("d")).collect()[0][0] == -7137158400
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_global_consistency_checks(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    check_against_sql(qu.global_consistency_checks(spark, data_dir), qu.GLOBAL_CONSISTENCY_CHECKS_SQL, data_dir)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_revision_delays(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    rows = duck_rows("SELECT country, min(loaded_at), max(loaded_at) FROM country_temps GROUP BY country, dt",
+                     data_dir)
+    per = {}
+    for c, lo, hi in rows:
+        per.setdefault(c, []).append((hi - lo).total_seconds() / 86400 if hi > lo else None)
+    got = {r.country: r for r in qu.revision_delay_by_country(spark, data_dir).collect()}
+    assert set(got) == set(per)
+    for c, delays in per.items():
+        r = got[c]
+        revised = sorted(d for d in delays if d is not None)
+        assert (r.months, r.revised_months) == (len(delays), len(revised))
+        if revised:
+            assert r.max_delay_days == pytest.approx(revised[-1])
+            ranks = [i + 1 for i, d in enumerate(revised) if d == pytest.approx(r.median_delay_days)]
+            assert ranks and min(abs(k - len(revised) / 2) for k in ranks) <= 0.01 * len(revised) + 1
+        else:
+            assert r.median_delay_days is None
