@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.columns import decade_of, is_usable
 from isotherm.operators import climate
+from isotherm.operators.ranking import rank_within
 from isotherm.sources import tables
 
 USABLE = "avg_temp IS NOT NULL AND NOT isnan(avg_temp)"
@@ -158,12 +159,13 @@ FROM k JOIN hi ON k.country = hi.country JOIN lo ON k.country = lo.country
 
 def decade_country_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries ranked by mean temperature within each decade (ties share a
-    rank). The window sees one row per (decade, country) after aggregation."""
+    rank). Rows are reduced to one per (decade, country) first; the rank is
+    computed over range-partitioned slices, so a decade with very many
+    countries is not ranked in a single task."""
     rows = climate.usable(_panel(spark, data_dir))
     per = rows.groupBy(decade_of("dt").alias("decade"), "country").agg(
         F.count(F.lit(1)).alias("n"), F.avg("avg_temp").alias("mean_temp"))
-    w = Window.partitionBy("decade").orderBy(F.col("mean_temp").desc())
-    return per.withColumn("rank", F.rank().over(w).cast("int"))
+    return rank_within(per, "decade", "mean_temp").select("decade", "country", "n", "mean_temp", "rank")
 
 
 DECADE_COUNTRY_RANKING_SQL = f"""

@@ -61,3 +61,16 @@ def test_forecast_follows_series_end(spark, sf001):
     for r in rows:
         assert r.lower <= r.forecast_temp <= r.upper
         assert not math.isnan(r.forecast_temp)
+
+
+@pytest.mark.parametrize("slices", [1, 3, 16])
+def test_rank_within_equals_window_rank(spark, slices):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from isotherm.operators.ranking import rank_within
+    rows = [(g, float(v)) for g in range(4) for v in [5, 3, 3, 9, 1, 9, 2, 2, 2, 7][g:]]
+    df = spark.createDataFrame(rows, "g int, v double")
+    got = sorted(tuple(r) for r in rank_within(df, "g", "v", slices=slices).collect())
+    expected = sorted(tuple(r) for r in df.withColumn(
+        "rank", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc())).cast("int")).collect())
+    assert got == expected
