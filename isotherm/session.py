@@ -59,6 +59,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     # Scan splits sized for executor memory.
     "spark.sql.files.maxPartitionBytes": "256m",
+    # Streaming state kept in RocksDB on local disk instead of executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Month and date values are calendar dates; timestamps are read as UTC.
     "spark.sql.session.timeZone": "UTC",
 }

@@ -55,3 +55,37 @@ def test_ingest_and_means_survive_restart(spark, tmp_path):
     assert means["1990-03-01"] == (10.0, 2)
     total, n = means["1990-01-01"]
     assert n == 3 and total != total
+
+
+def test_late_rows_are_dropped_after_their_window_closes(spark, tmp_path):
+    """Load-ordered panel files (made up for the test): the fourth file holds
+    a row loaded four weeks before the latest load seen, after its weekly
+    window has closed, so it must not reach any output. Late rows are judged
+    against the previous micro-batch's watermark, hence the extra on-time
+    file before it."""
+    import datetime as dt
+
+    from isotherm.schemas import COUNTRY_TEMPS
+
+    def ts(day):
+        return dt.datetime(2016, 7, 1) + dt.timedelta(days=day)
+
+    batches = [
+        [(dt.date(1990, 1, 1), 1.0, 0.1, "Aland", ts(0)), (dt.date(1990, 1, 1), 3.0, 0.1, "Aland", ts(1))],
+        [(dt.date(1990, 2, 1), 5.0, 0.1, "Aland", ts(30))],
+        [(dt.date(1990, 2, 1), 6.0, 0.1, "Aland", ts(31))],
+        [(dt.date(1990, 1, 1), 100.0, 0.1, "Aland", ts(2))],
+        [(dt.date(1990, 3, 1), 7.0, 0.1, "Aland", ts(60))],
+    ]
+    root = str(tmp_path / "rows")
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, COUNTRY_TEMPS).coalesce(1).write.parquet(f"{root}/{i:02d}")
+        for name in os.listdir(f"{root}/{i:02d}"):
+            os.utime(f"{root}/{i:02d}/{name}", (1_000_000 + i * 100, 1_000_000 + i * 100))
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    jobs.run(jobs.start_late_revision_means(spark, root + "/*/*.parquet", COUNTRY_TEMPS, out, cp,
+                                            delay="7 days", window="7 days"))
+    got = {(str(r.dt), r.n, r.mean_temp) for r in jobs.read_late_revision_means(spark, out).collect()}
+    assert ("1990-01-01", 2, 2.0) in got
+    assert all(mean != 100.0 for _, _, mean in got)
+    assert ("1990-02-01", 2, 5.5) in got
