@@ -14,7 +14,6 @@ constants state the same results in SQL over the tables, for tests.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from isotherm.operators import compare, series
 from isotherm.operators.latest import latest_per_key
