@@ -34,14 +34,32 @@ def preview(df: DataFrame, n: int, *order) -> DataFrame:
     return df.orderBy(*order).limit(n) if order else df.limit(n)
 
 
-def _uniform(seed: int, key_cols: list[str]):
-    """A uniform number in [0, 1) from a 64-bit hash of the seed and the key.
+def uniform_draw(seed: int, key_cols: list[str]):
+    """A uniform number in [0, 1) drawn from the row's key: the first 32 bits
+    of MD5(seed | key...) divided by 2^32.
 
-    It depends only on the row's key, never on partitioning or task order, so
-    the same seed gives the same sample on any cluster layout.
+    It depends only on the seed and the row's key, never on partitioning or
+    task order, so the same seed gives the same sample on any cluster layout,
+    and any SQL engine with MD5 can state the same draw.
     """
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in key_cols])
-    return (F.abs(h % F.lit(1 << 53)).cast("double")) / float(1 << 53)
+    text = F.concat_ws("|", F.lit(str(seed)), *[F.col(c).cast("string") for c in key_cols])
+    bits = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
+    return bits.cast("double") / float(1 << 32)
+
+
+def poisson_cdf(fraction: float, cap: int) -> list[float]:
+    """P(K <= k) for K ~ Poisson(fraction), k = 0..cap-1."""
+    cdf, p, acc = [], math.exp(-fraction), 0.0
+    for k in range(cap):
+        acc += p
+        cdf.append(acc)
+        p *= fraction / (k + 1)
+    return cdf
+
+
+def poisson_cap(fraction: float) -> int:
+    """Copies beyond this have probability far below one in 2^32 draws."""
+    return max(12, int(fraction + 12 * math.sqrt(fraction) + 12))
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int, key_cols: list[str] | None = None) -> DataFrame:
@@ -50,7 +68,7 @@ def bernoulli_sample(df: DataFrame, fraction: float, seed: int, key_cols: list[s
     The decision is a hash of (seed, key), so rows with distinct keys are
     independent draws and the sample is the same for any layout.
     """
-    return df.where(_uniform(seed, key_cols or df.columns) < F.lit(fraction))
+    return df.where(uniform_draw(seed, key_cols or df.columns) < F.lit(fraction))
 
 
 def poisson_sample(df: DataFrame, fraction: float, seed: int, key_cols: list[str] | None = None,
@@ -62,14 +80,9 @@ def poisson_sample(df: DataFrame, fraction: float, seed: int, key_cols: list[str
     """
     if fraction < 0:
         raise ValueError("fraction must be non-negative")
-    cap = max_copies or max(12, int(fraction + 12 * math.sqrt(fraction) + 12))
-    u = _uniform(seed, key_cols or df.columns)
-    # Cumulative Poisson probabilities P(K <= k) for k = 0..cap-1.
-    cdf, p, acc = [], math.exp(-fraction), 0.0
-    for k in range(cap):
-        acc += p
-        cdf.append(acc)
-        p *= fraction / (k + 1)
+    cap = max_copies or poisson_cap(fraction)
+    u = uniform_draw(seed, key_cols or df.columns)
+    cdf = poisson_cdf(fraction, cap)
     copies = F.lit(cap)
     for k in reversed(range(cap)):
         copies = F.when(u < F.lit(cdf[k]), F.lit(k)).otherwise(copies)

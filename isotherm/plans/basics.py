@@ -75,7 +75,8 @@ GROUP BY dt ORDER BY dt LIMIT 10
 
 def sample_bernoulli(spark: SparkSession, data_dir: str) -> DataFrame:
     """About a tenth of the mean series, each month kept independently
-    (seed 42); the draw hashes the month, so it is layout independent."""
+    (seed 42); the draw is a hash of the seed and the month, so it is the
+    same on any layout."""
     return ops.bernoulli_sample(_mean_series(spark, data_dir), SAMPLE_FRACTION, SAMPLE_SEED, ["dt"])
 
 
@@ -85,6 +86,30 @@ def sample_with_replacement(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.poisson_sample(_mean_series(spark, data_dir), SAMPLE_FRACTION, SAMPLE_SEED, ["dt"])
 
 
+def _draw_sql(seed: int, key: str) -> str:
+    return f"CAST(('0x' || substr(md5('{seed}|' || CAST({key} AS VARCHAR)), 1, 8)) AS BIGINT) / 4294967296.0"
+
+
+SAMPLE_BERNOULLI_SQL = f"""
+WITH s AS (SELECT dt, avg(coalesce(avg_temp, 0.0)) AS panel_mean FROM country_temps GROUP BY dt)
+SELECT dt, panel_mean FROM s WHERE {_draw_sql(SAMPLE_SEED, 'dt')} < {SAMPLE_FRACTION!r}
+"""
+
+
+def _copies_sql(seed: int, key: str, fraction: float) -> str:
+    cap = ops.poisson_cap(fraction)
+    cases = " ".join(f"WHEN u < {c!r} THEN {k}" for k, c in enumerate(ops.poisson_cdf(fraction, cap)))
+    return f"CASE {cases} ELSE {cap} END"
+
+
+SAMPLE_WITH_REPLACEMENT_SQL = f"""
+WITH s AS (SELECT dt, avg(coalesce(avg_temp, 0.0)) AS panel_mean FROM country_temps GROUP BY dt),
+d AS (SELECT dt, panel_mean, {_draw_sql(SAMPLE_SEED, 'dt')} AS u FROM s),
+c AS (SELECT dt, panel_mean, {_copies_sql(SAMPLE_SEED, 'dt', SAMPLE_FRACTION)} AS copies FROM d)
+SELECT dt, panel_mean FROM c, range(c.copies) r
+"""
+
+
 def sample_size_bound(n: int, fraction: float = SAMPLE_FRACTION, replacement: bool = False) -> float:
     """Allowed distance of a sample size from fraction * n (four standard deviations plus one)."""
     var = fraction * n if replacement else fraction * (1 - fraction) * n

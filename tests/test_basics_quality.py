@@ -17,6 +17,8 @@ CASES = [
     (ba.prefix_label, ba.PREFIX_LABEL_SQL),
     (ba.apply_row_function, ba.APPLY_ROW_FUNCTION_SQL),
     (ba.reduce_by_key_function, ba.REDUCE_BY_KEY_FUNCTION_SQL),
+    (ba.sample_bernoulli, ba.SAMPLE_BERNOULLI_SQL),
+    (ba.sample_with_replacement, ba.SAMPLE_WITH_REPLACEMENT_SQL),
     (qu.coverage_by_country, qu.COVERAGE_BY_COUNTRY_SQL),
     (qu.missing_months_by_country, qu.MISSING_MONTHS_BY_COUNTRY_SQL),
     (qu.conflicting_readings, qu.CONFLICTING_READINGS_SQL),
