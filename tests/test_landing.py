@@ -212,3 +212,15 @@ def test_parse_dates_and_measures(spark):
         assert ok == pok
         if pok and pv is not None:
             assert (math.isnan(v) and math.isnan(pv)) or v == pv
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_landing_jobs_match_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    check_against_sql(la.landing_ingest_quarantine(spark, data_dir), la.LANDING_INGEST_QUARANTINE_SQL, data_dir)
+    check_against_sql(la.global_ingest_quarantine(spark, data_dir), la.GLOBAL_INGEST_QUARANTINE_SQL, data_dir)
+    check_against_sql(la.landing_country_matching(spark, data_dir), la.LANDING_COUNTRY_MATCHING_SQL, data_dir)
+    check_against_sql(la.landing_merge_into_panel(spark, data_dir), la.LANDING_MERGE_INTO_PANEL_SQL, data_dir)
+    check_against_sql(la.landing_append_idempotent(spark, data_dir), la.LANDING_APPEND_IDEMPOTENT_SQL, data_dir)
+    check_against_sql(la.largest_deviation_from_lines(la.tables.landing_lines(spark, data_dir)),
+                      la.LARGEST_DEVIATION_FROM_LINES_SQL, data_dir)
