@@ -19,8 +19,9 @@ DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 NUMBER_TEXT_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
 NAN_TEXT_PATTERN = r"^ *nan *$"
 
-# Coordinates as delivered: degrees with decimals and a hemisphere letter.
-COORDINATE_PATTERN = r"^([0-9]+\.[0-9]+)([NSEW])$"
+# Coordinates as delivered: degrees with decimals and a hemisphere letter
+# (S and W mark negative values).
+COORDINATE_PATTERN = r"^([0-9]+\.[0-9]+)([A-Za-z])$"
 
 
 def col_of(c: str | Column) -> Column:

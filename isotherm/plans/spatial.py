@@ -197,9 +197,9 @@ LATITUDE_BAND_DECADE_MEANS_SQL = f"""
 WITH r AS (
   SELECT CAST(floor(year(dt) / 10) * 10 AS INTEGER) AS decade,
          CAST(floor((CASE WHEN right(latitude, 1) = 'S' THEN -1 ELSE 1 END)
-              * CAST(regexp_extract(latitude, '^([0-9]+\\.[0-9]+)[NSEW]$', 1) AS DOUBLE) / 10) * 10 AS INTEGER) AS band,
+              * CAST(regexp_extract(latitude, '^([0-9]+\\.[0-9]+)[A-Za-z]$', 1) AS DOUBLE) / 10) * 10 AS INTEGER) AS band,
          avg_temp
-  FROM city_temps WHERE {USABLE} AND regexp_matches(latitude, '^[0-9]+\\.[0-9]+[NSEW]$'))
+  FROM city_temps WHERE {USABLE} AND regexp_matches(latitude, '^[0-9]+\\.[0-9]+[A-Za-z]$'))
 SELECT decade, band, count(*) AS n, avg(avg_temp) AS mean_temp FROM r GROUP BY 1, 2
 """
 
@@ -302,10 +302,10 @@ def parse_city_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PARSE_CITY_COORDINATES_SQL = """
 SELECT city, latitude, longitude, country,
-       CASE WHEN regexp_matches(latitude, '^[0-9]+\\.[0-9]+[NSEW]$') THEN
+       CASE WHEN regexp_matches(latitude, '^[0-9]+\\.[0-9]+[A-Za-z]$') THEN
          (CASE WHEN right(latitude, 1) IN ('S', 'W') THEN -1 ELSE 1 END)
          * CAST(left(latitude, length(latitude) - 1) AS DOUBLE) END AS lat_deg,
-       CASE WHEN regexp_matches(longitude, '^[0-9]+\\.[0-9]+[NSEW]$') THEN
+       CASE WHEN regexp_matches(longitude, '^[0-9]+\\.[0-9]+[A-Za-z]$') THEN
          (CASE WHEN right(longitude, 1) IN ('S', 'W') THEN -1 ELSE 1 END)
          * CAST(left(longitude, length(longitude) - 1) AS DOUBLE) END AS lon_deg,
        count(*) AS rows
