@@ -15,7 +15,7 @@ or string function, linear in the line length.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.columns import (col_of, is_measure_text, parse_date_text,
@@ -160,10 +160,12 @@ def parse_series_lines(lines: DataFrame) -> DataFrame:
 
 
 def file_lines(files: DataFrame, root: str) -> DataFrame:
-    """Cut whole files (``path``, ``modified``, ``value``) into lines:
+    """Cut whole files (``path``, ``modified``, ``value``), as a file stream
+    delivers them, into lines:
     file_name relative to ``root``, line_no (1-based), line, the file's
     first_line and arrived_at (the file's modification time). A final newline
-    does not make an extra empty line. Works on batch and streaming frames."""
+    does not make an extra empty line. Works on batch and streaming frames;
+    a streamed micro-batch holds each of its files whole anyway."""
     rel = F.regexp_extract(F.col("path"), "^.*?" + _escape_root(root) + "/(.*)$", 1)
     body = F.split(F.regexp_replace("value", r"\n\z", ""), "\n", -1)
     exploded = files.select(rel.alias("file_name"), F.col("modified").alias("arrived_at"),
@@ -180,20 +182,39 @@ def _whole_files(reader, path: str) -> DataFrame:
 
 
 def read_text_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """Read every file under ``root`` as lines (see ``file_lines``).
-
-    Each file is read whole and cut at newlines, which keeps line numbers
-    exact and gives every line its file's first line without a join;
-    delivered files are bounded batches, so one file fits a task.
+    """Read every file under ``root`` as lines: file_name (path relative to
+    ``root``), line_no (1-based), line and arrived_at (the file's
+    modification time).
+
+    Files are read line by line in splits, so a very large file spreads over
+    many tasks. Lines split only at ``\\n``, so carriage returns stay in the
+    text. A line's number is its position within its split plus the number
+    of lines in the file's earlier splits: per-split counts form a small
+    table (one row per split) whose running sums per file are joined back.
+    Row ids come from the scan itself, which lists and packs an unchanged
+    folder the same way on every evaluation.
     """
     root = root.rstrip("/")
-    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern)
-    return file_lines(_whole_files(reader, root), root)
+    raw = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern)
+           .option("lineSep", "\n").text(root))
+    rel = F.regexp_extract(F.col("_metadata.file_path"), "^.*?" + _escape_root(root) + "/(.*)$", 1)
+    rows = raw.select(rel.alias("file_name"), F.col("_metadata.file_block_start").alias("_block"),
+                      F.col("_metadata.file_modification_time").alias("arrived_at"),
+                      F.monotonically_increasing_id().alias("_rid"), F.col("value").alias("line"))
+    splits = rows.groupBy("file_name", "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first_rid"))
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("file_name", "_block", "_first_rid",
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    numbered = rows.join(offsets, ["file_name", "_block"])
+    line_no = F.col("_before") + F.col("_rid") - F.col("_first_rid") + 1
+    return numbered.select("file_name", line_no.cast("long").alias("line_no"), "line", "arrived_at")
 
 
 def stream_text_files(spark: SparkSession, root: str, glob: str, max_files_per_trigger: int = 1) -> DataFrame:
     """A file stream over ``root/glob`` with the fixed text schema, oldest
-    files first, cut into lines like ``read_text_files``."""
+    files first, each file read whole and cut into lines (``file_lines``), so
+    every line carries its file's first line without a stream-stream join."""
     root = root.rstrip("/")
     reader = (spark.readStream.format("text").option("maxFilesPerTrigger", max_files_per_trigger)
               .option("latestFirst", "false"))

@@ -106,3 +106,27 @@ def test_shaping_helpers(spark):
     assert ops.drop_null_records(named).count() == 2
     nested = ops.nest(named, ["dt"])
     assert ops.unnest(nested).columns == ["dt", "v", "w"]
+
+
+def test_line_numbers_across_many_splits(spark, tmp_path):
+    """A file far larger than the split size keeps exact line numbers; the
+    lines are made up for the test, with carriage returns and a blank line."""
+    from isotherm.sources.landing import read_text_files
+    root = tmp_path / "big" / "landing" / "by_country" / "d"
+    root.mkdir(parents=True)
+    lines = [f"{i},{'x' * (i % 37)}" + ("\r" if i % 5 == 0 else "") for i in range(3000)]
+    lines[17] = ""
+    (root / "a.csv").write_text("\n".join(lines), encoding="utf-8")
+    (root / "b.csv").write_text("h\n1\n2\n", encoding="utf-8")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = read_text_files(spark, str(tmp_path / "big"))
+        assert df.rdd.getNumPartitions() > 5
+        got = {(r.file_name, r.line_no): r.line for r in df.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    expected = {("landing/by_country/d/a.csv", i + 1): text for i, text in enumerate(lines)}
+    expected.update({("landing/by_country/d/b.csv", 1): "h", ("landing/by_country/d/b.csv", 2): "1",
+                     ("landing/by_country/d/b.csv", 3): "2"})
+    assert got == expected
