@@ -300,20 +300,17 @@ FROM f
 """
 
 
-def temperature_forecast(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:
-    """Forecast the months after each country's series ends from its seasonal
-    trend fit: a + b*t + s(month), with a 95% band of +/- 1.96 residual sd.
-
-    Output: country, dt, forecast_temp, lower, upper, one row per country and
-    forecast month (``horizon`` months after the last month of the series).
-    """
-    panel = _panel(spark, data_dir)
-    fit = climate.seasonal_trend(panel)
+def forecast_after_series(panel: DataFrame, horizon: int = 12, since_year: int = 1900) -> DataFrame:
+    """Per country, the ``horizon`` months after the last month of its series
+    predicted by its seasonal trend fit: a + b*t + s(month), with a 95% band
+    of +/- 1.96 residual standard deviations. Countries the fit leaves out
+    (a calendar month without readings) get no forecast."""
+    fit = climate.seasonal_trend(panel, since_year=since_year)
     last = panel.groupBy("country").agg(F.max("dt").alias("last_dt"))
     steps = F.sequence(F.lit(1), F.lit(horizon))
     months = last.select("country", F.explode(steps).alias("step"), "last_dt").select(
         "country", F.add_months("last_dt", F.col("step")).alias("dt"))
-    t = (F.year("dt") - 1900) + (F.month("dt") - 1) / 12.0
+    t = (F.year("dt") - since_year) + (F.month("dt") - 1) / 12.0
     joined = months.join(fit, "country")
     forecast = (F.col("intercept") + F.col("slope_per_century") / 100 * t
                 + F.element_at("month_effects", F.month("dt")))
@@ -322,6 +319,12 @@ def temperature_forecast(spark: SparkSession, data_dir: str, horizon: int = 12)
                          (forecast - band).alias("lower"), (forecast + band).alias("upper"))
 
 
+def temperature_forecast(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:
+    """Forecast each country's monthly temperatures for the year after its
+    series ends (country, dt, forecast_temp, lower, upper)."""
+    return forecast_after_series(_panel(spark, data_dir), horizon)
+
+
 def approx_median_by_country(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median per country from a mergeable quantile sketch
     (rank error about n / accuracy), with the exact reading count."""

@@ -104,3 +104,23 @@ def test_partitioned_panel_reads_one_decade(spark, odd, tmp_path):
     expected = duck_rows("SELECT count(*) FROM country_temps WHERE year(dt) BETWEEN 1990 AND 1999", odd)[0][0]
     assert one.count() == expected
     assert spark.read.parquet(f"{path}/decade=1990").count() == expected
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_forecast_beats_flat_mean_on_held_out_year(spark, request, folder):
+    from pyspark.sql import functions as F
+    from isotherm.sources.tables import country_temps
+    data_dir = request.getfixturevalue(folder)
+    panel = country_temps(spark, data_dir)
+    train = panel.where(F.col("dt") <= F.lit("2012-09-01").cast("date"))
+    fc = {(r.country, r.dt): r.forecast_temp for r in climate.forecast_after_series(train).collect()}
+    actual = duck_rows("SELECT country, dt, avg(avg_temp) FROM country_temps WHERE avg_temp IS NOT NULL "
+                       "AND NOT isnan(avg_temp) AND dt > DATE '2012-09-01' GROUP BY 1, 2", data_dir)
+    flat = dict(duck_rows("SELECT country, avg(avg_temp) FROM country_temps WHERE avg_temp IS NOT NULL "
+                          "AND NOT isnan(avg_temp) AND dt <= DATE '2012-09-01' AND dt >= DATE '1900-01-01' "
+                          "GROUP BY 1", data_dir))
+    pairs = [(fc[(c, d)], flat[c], v) for c, d, v in actual if (c, d) in fc]
+    assert len(pairs) >= 12
+    model_err = sum(abs(f - v) for f, _, v in pairs) / len(pairs)
+    flat_err = sum(abs(m - v) for _, m, v in pairs) / len(pairs)
+    assert model_err < flat_err
