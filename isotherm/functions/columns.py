@@ -75,9 +75,11 @@ def split_fields(line: str | Column, sep: str = ",") -> Column:
     return F.split(col_of(line), re.escape(sep), -1)
 
 
-def field_at(fields: str | Column, index: int) -> Column:
-    """Zero-based field access; NULL when the record is shorter."""
-    return F.get(col_of(fields), index)
+def field_at(fields: str | Column, index: int, strict: bool = False) -> Column:
+    """Zero-based field access. A shorter record gives NULL, or with
+    ``strict`` fails the job (ANSI array indexing)."""
+    fields = col_of(fields)
+    return fields[index] if strict else F.get(fields, index)
 
 
 def parse_date_text(text: str | Column) -> Column:
@@ -87,6 +89,12 @@ def parse_date_text(text: str | Column) -> Column:
     return F.when(text.rlike(DATE_TEXT_PATTERN), F.try_to_date(text, "y-M-d"))
 
 
+def strict_date(text: str | Column) -> Column:
+    """Year-month-day text (one- or two-digit month and day) as a DATE; an
+    impossible or malformed date fails the job under ANSI mode."""
+    return F.to_date(col_of(text), "y-M-d")
+
+
 def is_measure_text(text: str | Column) -> Column:
     """Empty, a decimal number (exponent and surrounding spaces allowed) or nan."""
     text = col_of(text)

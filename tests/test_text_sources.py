@@ -130,3 +130,28 @@ def test_line_numbers_across_many_splits(spark, tmp_path):
     expected.update({("landing/by_country/d/b.csv", 1): "h", ("landing/by_country/d/b.csv", 2): "1",
                      ("landing/by_country/d/b.csv", 3): "2"})
     assert got == expected
+
+
+def test_strict_parsing_fails_on_bad_input(spark):
+    import datetime
+
+    from pyspark.errors import PySparkException
+    from pyspark.sql import functions as F
+    from isotherm.functions.columns import field_at, split_fields, strict_date, strict_measure
+    ok = spark.createDataFrame([("1e2", "1743-1-1", "a,,"), (" 1.5 ", "2000-02-29", "x,y,z"), ("", "1750-1-31", "1,2,3")],
+                               "m string, d string, line string")
+    rows = ok.select(strict_measure("m").alias("v"), strict_date("d").alias("d"),
+                     F.size(split_fields("line")).alias("n"), field_at(split_fields("line"), 2, strict=True).alias("f")).collect()
+    assert [r.v for r in rows] == [100.0, 1.5, 0.0]
+    assert rows[0].d == datetime.date(1743, 1, 1) and [r.n for r in rows] == [3, 3, 3]
+    nan = spark.createDataFrame([("nan",)], "m string").select(strict_measure("m")).collect()[0][0]
+    assert nan != nan
+    for bad in [("abc",), (" ",)]:
+        with pytest.raises(PySparkException):
+            spark.createDataFrame([bad], "m string").select(strict_measure("m")).collect()
+    with pytest.raises(PySparkException):
+        spark.createDataFrame([("1900-02-29",)], "d string").select(strict_date("d")).collect()
+    with pytest.raises(PySparkException):
+        spark.createDataFrame([("a,b",)], "line string").select(field_at(split_fields("line"), 3, strict=True)).collect()
+    short = spark.createDataFrame([("a,b",)], "line string").select(field_at(split_fields("line"), 3)).collect()
+    assert short[0][0] is None
