@@ -3,7 +3,7 @@
     python -m isotherm JOB DATA_DIR [--output PATH] [--show N] [--master URL]
     python -m isotherm --list
 
-The job's result is written as Parquet to ``--output`` (replacing it) or,
+The job's result is written as Parquet to ``--output`` (which must not exist) or,
 without ``--output``, its first ``--show`` rows are printed.
 """
 
@@ -56,7 +56,7 @@ def main(argv: list[str] | None = None) -> int:
     apply_recommended_settings(spark)
     result = jobs[args.job](spark, args.data_dir)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.show, truncate=False)
     spark.stop()

@@ -92,18 +92,20 @@ def test_deviation_from_lines_equals_python(spark, request, folder):
 
 
 def test_partitioned_panel_reads_one_decade(spark, odd, tmp_path):
+    from isotherm.sources import sinks
     path = str(tmp_path / "by_decade")
     back = files.panel_to_partitioned_parquet(spark, odd, path)
     total = duck_rows("SELECT count(*) FROM country_temps", odd)[0][0]
     assert back.count() == total
     files.panel_to_partitioned_parquet(spark, odd, path)
-    assert spark.read.parquet(path).count() == total
-    one = spark.read.parquet(path).where("decade = 1990")
+    assert sinks.read_current(spark, path).count() == total
+    folder = sinks.current_snapshot(spark, path)
+    one = spark.read.parquet(folder).where("decade = 1990")
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(decade" in plan
     expected = duck_rows("SELECT count(*) FROM country_temps WHERE year(dt) BETWEEN 1990 AND 1999", odd)[0][0]
     assert one.count() == expected
-    assert spark.read.parquet(f"{path}/decade=1990").count() == expected
+    assert spark.read.parquet(f"{folder}/decade=1990").count() == expected
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
