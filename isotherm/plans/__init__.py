@@ -1 +1,13 @@
+"""The jobs, each a function ``(spark, data_dir) -> DataFrame``.
 
+* ``deviation`` - per-month panel means against the global series
+* ``climate``   - climatologies, anomalies, trends, records, rankings, streaks
+* ``spatial``   - cities and states against countries, hemispheres, bands
+* ``basics``    - counts, repeated records, previews, samples, user functions
+* ``quality``   - coverage, gaps, conflicts, revisions, current versions
+* ``charts``    - chart points and axes
+* ``landing``   - delivered CSV lines: ingestion, resends, matching, merges
+* ``files``     - CSV to SQL to Parquet, decade-partitioned storage, JDBC
+* ``models``    - sigma clipping and climate-zone clustering
+* ``steps``     - single steps of the deviation analysis
+"""
