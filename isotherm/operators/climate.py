@@ -54,9 +54,10 @@ def seasonal_trend(panel: DataFrame, entity: str = "country", measure: str = "av
     exact solution needs only per-(entity, month) moments:
     b = sum Sxy_m / sum Sxx_m, c_m = mean_y_m - b * mean_t_m, a = mean(c_m),
     s_m = c_m - a, and the residual sum of squares is
-    sum (Syy_m - 2 b Sxy_m + b^2 Sxx_m). Entities lacking a calendar month
-    are left out. Output: entity, n, intercept, slope_per_century,
-    month_effects (January..December), residual_std, last_dt.
+    sum (Syy_m - 2 b Sxy_m + b^2 Sxx_m). Entities lacking a calendar month,
+    or with one reading per month (no identifiable slope), are left out.
+    Output: entity, n, intercept, slope_per_century, month_effects
+    (January..December), residual_std.
     """
     t = (F.year("dt") - since_year) + (F.month("dt") - 1) / 12.0
     rows = usable(panel, measure).where(F.col("dt") >= F.lit(f"{since_year}-01-01").cast("date"))
@@ -68,11 +69,13 @@ def seasonal_trend(panel: DataFrame, entity: str = "country", measure: str = "av
         (F.covar_pop("t", "y") * F.count(F.lit(1))).alias("sxy"),
         (F.var_pop("y") * F.count(F.lit(1))).alias("syy"),
     )
+    # A zero pooled time variance (one reading per calendar month) leaves the
+    # slope unidentifiable; such entities are left out like incomplete ones.
     slope = per_month.groupBy(entity).agg(
         F.count(F.lit(1)).alias("months"),
         F.sum("n").alias("n"),
-        (F.sum("sxy") / F.sum("sxx")).alias("b"),
-    ).where(F.col("months") == 12)
+        F.try_divide(F.sum("sxy"), F.sum("sxx")).alias("b"),
+    ).where((F.col("months") == 12) & F.col("b").isNotNull())
     joined = per_month.join(slope.select(entity, "b"), entity)
     fitted = joined.groupBy(entity).agg(
         F.first("b").alias("b"),

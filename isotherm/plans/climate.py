@@ -289,7 +289,7 @@ WITH r AS (SELECT country, month(dt) AS m, (year(dt) - 1900) + (month(dt) - 1) /
 pm AS (SELECT country, m, count(*) AS n, avg(t) AS mt, avg(y) AS my,
               var_pop(t) * count(*) AS sxx, covar_pop(t, y) * count(*) AS sxy, var_pop(y) * count(*) AS syy
        FROM r GROUP BY 1, 2),
-b AS (SELECT country, sum(sxy) / sum(sxx) AS b FROM pm GROUP BY country HAVING count(*) = 12),
+b AS (SELECT country, sum(sxy) / sum(sxx) AS b FROM pm GROUP BY country HAVING count(*) = 12 AND sum(sxx) > 0),
 f AS (SELECT pm.country, b.b, sum(n) AS n, avg(my - b.b * mt) AS a,
              list(my - b.b * mt ORDER BY m) AS cs,
              sum(syy - 2 * b.b * sxy + b.b * b.b * sxx) AS ssr

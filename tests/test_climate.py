@@ -74,3 +74,16 @@ def test_rank_within_equals_window_rank(spark, slices):
     expected = sorted(tuple(r) for r in df.withColumn(
         "rank", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc())).cast("int")).collect())
     assert got == expected
+
+
+def test_seasonal_fit_skips_unidentifiable_slope(spark):
+    """Made-up series: one reading per calendar month cannot fix a slope."""
+    import datetime
+    from isotherm.operators.climate import seasonal_trend
+    rows = [(datetime.date(1950, m, 1), float(m), "Solo") for m in range(1, 13)]
+    rows += [(datetime.date(y, m, 1), float(m + (y - 1950) * 0.1), "Many") for y in range(1950, 1953)
+             for m in range(1, 13)]
+    df = spark.createDataFrame(rows, "dt date, avg_temp double, country string")
+    got = {r.country: r for r in seasonal_trend(df).collect()}
+    assert set(got) == {"Many"}
+    assert got["Many"].slope_per_century == pytest.approx(10.0)
