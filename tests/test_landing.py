@@ -172,6 +172,10 @@ def test_append_exactly_once_after_a_stopped_run(spark, odd, tmp_path):
     path = str(tmp_path / "appended")
     # A run that stopped after writing its rows but before recording the files.
     readings.select(*la.READING_COLUMNS).limit(50).write.parquet(f"{path}/{la.BATCHES}/stopped")
+    # A manifest write that stopped before finishing (no _SUCCESS marker).
+    readings.select("file_name").distinct().limit(1).withColumn("batch", la.F.lit("stopped")).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/{la.LOADED_FILES}/batch=stopped")
+    assert not (tmp_path / "appended" / la.LOADED_FILES / "batch=stopped" / "_SUCCESS").exists()
     half = readings.where("line_no % 2 = 0")
     first_files = la.append_new_files(spark, half.where("file_name < 'landing/by_country/2016-09'"), path)
     assert first_files >= 0
