@@ -46,3 +46,14 @@ def test_rank_within_a_hot_group(spark, skewed):
     values = {r.country: r.v for r in per.collect()}
     for c, v in values.items():
         assert ranked[c] == 1 + sum(1 for w in values.values() if w > v)
+
+
+def test_broadcast_only_below_the_bound(spark):
+    from isotherm.operators.joins import broadcast_if_bounded
+    small = spark.range(10).withColumnRenamed("id", "k")
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    assert "broadcast" in str(broadcast_if_bounded(small, max_rows=10)._jdf.queryExecution().logical()).lower()
+    unmarked = broadcast_if_bounded(small, max_rows=9)
+    assert unmarked is small
+    joined = big.join(broadcast_if_bounded(small, 10), "k")
+    assert joined.count() == 10
