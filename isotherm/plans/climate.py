@@ -88,6 +88,46 @@ FROM y GROUP BY country HAVING count(*) >= 2
 """
 
 
+def uncertainty_weighted_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country since 1900, the warming rate in degrees per century from a
+    weighted least-squares line through inverse-variance weighted yearly
+    means: each reading weighs 1 / uncertainty^2, each year weighs the sum of
+    its readings' weights. Readings need a usable value and a positive
+    uncertainty; countries need two such years. Computed from weighted sums
+    per (country, year), then per country, with years counted from 1900 to
+    keep the sums well conditioned."""
+    panel = _panel(spark, data_dir).where(
+        (F.col("dt") >= F.lit("1900-01-01").cast("date")) & (F.col("dt") < F.lit("2014-01-01").cast("date")))
+    rows = climate.usable(panel).where(is_usable("avg_temp_uncertainty") & (F.col("avg_temp_uncertainty") > 0))
+    w = 1.0 / (F.col("avg_temp_uncertainty") * F.col("avg_temp_uncertainty"))
+    yearly = rows.groupBy("country", (F.year("dt") - 1900).alias("x")).agg(
+        F.sum(w).alias("w"), F.sum(w * F.col("avg_temp")).alias("wy"))
+    yearly = yearly.select("country", "x", "w", (F.col("wy") / F.col("w")).alias("y"))
+    sums = yearly.groupBy("country").agg(
+        F.count(F.lit(1)).alias("n_years"), F.sum("w").alias("sw"),
+        F.sum(F.col("w") * F.col("x")).alias("swx"), F.sum(F.col("w") * F.col("y")).alias("swy"),
+        F.sum(F.col("w") * F.col("x") * F.col("x")).alias("swxx"),
+        F.sum(F.col("w") * F.col("x") * F.col("y")).alias("swxy"))
+    denominator = F.col("sw") * F.col("swxx") - F.col("swx") * F.col("swx")
+    slope = F.try_divide(F.col("sw") * F.col("swxy") - F.col("swx") * F.col("swy"), denominator)
+    return sums.where(F.col("n_years") >= 2).select(
+        "country", "n_years", (slope * 100).alias("slope_per_century")).where(
+        F.col("slope_per_century").isNotNull())
+
+
+UNCERTAINTY_WEIGHTED_TREND_SQL = f"""
+WITH r AS (SELECT country, year(dt) - 1900 AS x, 1.0 / (avg_temp_uncertainty * avg_temp_uncertainty) AS w, avg_temp
+           FROM country_temps
+           WHERE {USABLE} AND avg_temp_uncertainty IS NOT NULL AND NOT isnan(avg_temp_uncertainty)
+             AND avg_temp_uncertainty > 0 AND dt >= DATE '1900-01-01' AND dt < DATE '2014-01-01'),
+y AS (SELECT country, x, sum(w) AS w, sum(w * avg_temp) / sum(w) AS y FROM r GROUP BY 1, 2),
+s AS (SELECT country, count(*) AS n_years, sum(w) AS sw, sum(w * x) AS swx, sum(w * y) AS swy,
+             sum(w * x * x) AS swxx, sum(w * x * y) AS swxy FROM y GROUP BY country)
+SELECT country, n_years, 100 * (sw * swxy - swx * swy) / (sw * swxx - swx * swx) AS slope_per_century
+FROM s WHERE n_years >= 2 AND sw * swxx - swx * swx <> 0
+"""
+
+
 def hottest_year_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country, the complete year (all twelve months present) with the
     highest mean; ties to the later year. Completeness is a bitmask of months

@@ -20,6 +20,7 @@ CASES = [
     (cl.cold_streaks, cl.COLD_STREAKS_SQL, 9),
     (cl.gap_fill_interpolation, cl.GAP_FILL_INTERPOLATION_SQL, 9),
     (cl.seasonal_trend_fit, cl.SEASONAL_TREND_FIT_SQL, 5),
+    (cl.uncertainty_weighted_trend, cl.UNCERTAINTY_WEIGHTED_TREND_SQL, 6),
 ]
 
 

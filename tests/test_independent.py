@@ -126,3 +126,27 @@ def test_forecast_beats_flat_mean_on_held_out_year(spark, request, folder):
     model_err = sum(abs(f - v) for f, _, v in pairs) / len(pairs)
     flat_err = sum(abs(m - v) for _, m, v in pairs) / len(pairs)
     assert model_err < flat_err
+
+
+def test_weighted_trend_equals_numpy_weighted_fit(spark, sf001):
+    rows = duck_rows("SELECT country, year(dt), avg_temp, avg_temp_uncertainty FROM country_temps "
+                     "WHERE avg_temp IS NOT NULL AND NOT isnan(avg_temp) AND avg_temp_uncertainty > 0 "
+                     "AND NOT isnan(avg_temp_uncertainty) AND year(dt) BETWEEN 1900 AND 2013", sf001)
+    per = defaultdict(lambda: defaultdict(lambda: [0.0, 0.0]))
+    for c, yr, v, u in rows:
+        w = 1.0 / (u * u)
+        per[c][yr][0] += w
+        per[c][yr][1] += w * v
+    got = {r.country: r for r in climate.uncertainty_weighted_trend(spark, sf001).collect()}
+    checked = 0
+    for c, years in per.items():
+        if len(years) < 2:
+            continue
+        xs = np.array(sorted(years), dtype=float)
+        ws = np.array([years[y][0] for y in sorted(years)])
+        ys = np.array([years[y][1] / years[y][0] for y in sorted(years)])
+        slope = np.polyfit(xs, ys, 1, w=np.sqrt(ws))[0]
+        assert got[c].n_years == len(years)
+        assert got[c].slope_per_century == pytest.approx(100 * slope, rel=1e-6, abs=1e-6)
+        checked += 1
+    assert checked > 0
