@@ -103,15 +103,19 @@ def uncertainty_weighted_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     yearly = rows.groupBy("country", (F.year("dt") - 1900).alias("x")).agg(
         F.sum(w).alias("w"), F.sum(w * F.col("avg_temp")).alias("wy"))
     yearly = yearly.select("country", "x", "w", (F.col("wy") / F.col("w")).alias("y"))
-    sums = yearly.groupBy("country").agg(
-        F.count(F.lit(1)).alias("n_years"), F.sum("w").alias("sw"),
-        F.sum(F.col("w") * F.col("x")).alias("swx"), F.sum(F.col("w") * F.col("y")).alias("swy"),
-        F.sum(F.col("w") * F.col("x") * F.col("x")).alias("swxx"),
-        F.sum(F.col("w") * F.col("x") * F.col("y")).alias("swxy"))
-    denominator = F.col("sw") * F.col("swxx") - F.col("swx") * F.col("swx")
-    slope = F.try_divide(F.col("sw") * F.col("swxy") - F.col("swx") * F.col("swy"), denominator)
-    return sums.where(F.col("n_years") >= 2).select(
-        "country", "n_years", (slope * 100).alias("slope_per_century")).where(
+    # Centred two-pass form: weighted means per country first, then centred
+    # cross-products, which avoids the cancellation of the one-pass formula.
+    means = yearly.groupBy("country").agg(
+        F.count(F.lit(1)).alias("n_years"),
+        (F.sum(F.col("w") * F.col("x")) / F.sum("w")).alias("mx"),
+        (F.sum(F.col("w") * F.col("y")) / F.sum("w")).alias("my"))
+    centred = yearly.join(means.where(F.col("n_years") >= 2), "country")
+    dx = F.col("x") - F.col("mx")
+    sums = centred.groupBy("country", "n_years").agg(
+        F.sum(F.col("w") * dx * (F.col("y") - F.col("my"))).alias("sxy"),
+        F.sum(F.col("w") * dx * dx).alias("sxx"))
+    slope = F.try_divide(F.col("sxy"), F.col("sxx"))
+    return sums.select("country", "n_years", (slope * 100).alias("slope_per_century")).where(
         F.col("slope_per_century").isNotNull())
 
 
@@ -121,10 +125,11 @@ WITH r AS (SELECT country, year(dt) - 1900 AS x, 1.0 / (avg_temp_uncertainty * a
            WHERE {USABLE} AND avg_temp_uncertainty IS NOT NULL AND NOT isnan(avg_temp_uncertainty)
              AND avg_temp_uncertainty > 0 AND dt >= DATE '1900-01-01' AND dt < DATE '2014-01-01'),
 y AS (SELECT country, x, sum(w) AS w, sum(w * avg_temp) / sum(w) AS y FROM r GROUP BY 1, 2),
-s AS (SELECT country, count(*) AS n_years, sum(w) AS sw, sum(w * x) AS swx, sum(w * y) AS swy,
-             sum(w * x * x) AS swxx, sum(w * x * y) AS swxy FROM y GROUP BY country)
-SELECT country, n_years, 100 * (sw * swxy - swx * swy) / (sw * swxx - swx * swx) AS slope_per_century
-FROM s WHERE n_years >= 2 AND sw * swxx - swx * swx <> 0
+m AS (SELECT country, count(*) AS n_years, sum(w * x) / sum(w) AS mx, sum(w * y) / sum(w) AS my
+      FROM y GROUP BY country HAVING count(*) >= 2),
+s AS (SELECT y.country, m.n_years, sum(w * (x - mx) * (y - my)) AS sxy, sum(w * (x - mx) * (x - mx)) AS sxx
+      FROM y JOIN m ON y.country = m.country GROUP BY 1, 2)
+SELECT country, n_years, 100 * sxy / sxx AS slope_per_century FROM s WHERE sxx <> 0
 """
 
 
