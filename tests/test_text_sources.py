@@ -155,3 +155,15 @@ def test_strict_parsing_fails_on_bad_input(spark):
         spark.createDataFrame([("a,b",)], "line string").select(field_at(split_fields("line"), 3, strict=True)).collect()
     short = spark.createDataFrame([("a,b",)], "line string").select(field_at(split_fields("line"), 3)).collect()
     assert short[0][0] is None
+
+
+def test_csv_sql_parquet_appends_whole_table_each_run(spark, files, tmp_path):
+    from isotherm.plans.files import csv_sql_parquet
+    out = str(tmp_path / "table")
+    first = csv_sql_parquet(spark, files, out).collect()
+    assert sorted(r.dt for r in first)[0] == "1743-11-01" and len(first) == 12
+    stored = spark.read.parquet(out)
+    assert stored.columns == ["dt", "AverageTemperature", "AverageTemperatureUncertainty", "Country"]
+    assert stored.count() == 12
+    csv_sql_parquet(spark, files, out)
+    assert spark.read.parquet(out).count() == 24
