@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from isotherm.functions.columns import decade_of, is_usable
 from isotherm.operators import climate
 from isotherm.operators.ranking import rank_within
+from isotherm.plans.deviation import current_baseline
 from isotherm.sources import tables
 
 USABLE = "avg_temp IS NOT NULL AND NOT isnan(avg_temp)"
@@ -69,6 +70,57 @@ WHERE t.avg_temp IS NOT NULL AND NOT isnan(t.avg_temp)
 """
 
 
+def annual_anomaly_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country and year, the mean difference of its usable readings from
+    the country's 1951-1980 normal for each reading's calendar month, with
+    the number of readings behind it (months without a normal are left out).
+    The normals are one row per (country, month) and meet the readings in a
+    join that adaptive execution turns into a broadcast."""
+    panel = _panel(spark, data_dir)
+    normals = climate.climatology(panel).select("country", "month", "climatology")
+    rows = climate.usable(panel).select("country", F.year("dt").alias("year"), F.month("dt").alias("month"),
+                                        "avg_temp")
+    joined = rows.join(normals, ["country", "month"])
+    return joined.groupBy("country", F.col("year").cast("int").alias("year")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.col("avg_temp") - F.col("climatology")).alias("mean_anomaly"))
+
+
+ANNUAL_ANOMALY_BY_COUNTRY_SQL = f"""
+WITH c AS (SELECT country, month(dt) AS m, avg(avg_temp) AS clim FROM country_temps
+           WHERE {USABLE} AND {REFERENCE} GROUP BY 1, 2)
+SELECT t.country, CAST(year(t.dt) AS INTEGER) AS year, count(*) AS n, avg(t.avg_temp - c.clim) AS mean_anomaly
+FROM country_temps t JOIN c ON t.country = c.country AND month(t.dt) = c.m
+WHERE t.avg_temp IS NOT NULL AND NOT isnan(t.avg_temp)
+GROUP BY 1, 2
+"""
+
+
+def global_anomaly_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, the mean difference of the global land average from its
+    1951-1980 normal for each calendar month, over the current version of
+    each month (latest load, ties to the larger value), with the number of
+    months behind it."""
+    g = current_baseline(tables.global_temps(spark, data_dir)).select("dt", F.col("land_avg_temp").alias("avg_temp"))
+    # The global series is a panel with a single entity.
+    g = g.withColumn("series", F.lit("global"))
+    normals = climate.climatology(g, entity="series").select("month", "climatology")
+    rows = climate.usable(g).select(F.year("dt").alias("year"), F.month("dt").alias("month"), "avg_temp")
+    return rows.join(normals, "month").groupBy(F.col("year").cast("int").alias("year")).agg(
+        F.count(F.lit(1)).alias("months"), F.avg(F.col("avg_temp") - F.col("climatology")).alias("mean_anomaly"))
+
+
+GLOBAL_ANOMALY_BY_YEAR_SQL = f"""
+WITH g AS (SELECT dt, land_avg_temp AS avg_temp FROM (
+             SELECT *, row_number() OVER (PARTITION BY dt ORDER BY loaded_at DESC, land_avg_temp DESC NULLS LAST) AS rn
+             FROM global_temps) WHERE rn = 1),
+c AS (SELECT month(dt) AS m, avg(avg_temp) AS clim FROM g WHERE {USABLE} AND {REFERENCE} GROUP BY 1)
+SELECT CAST(year(g.dt) AS INTEGER) AS year, count(*) AS months, avg(g.avg_temp - c.clim) AS mean_anomaly
+FROM g JOIN c ON month(g.dt) = c.m
+WHERE g.avg_temp IS NOT NULL AND NOT isnan(g.avg_temp)
+GROUP BY 1
+"""
+
+
 def warming_trend_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares slope of yearly means since 1900, in degrees per century."""
     panel = _panel(spark, data_dir).where(

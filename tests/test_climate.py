@@ -21,6 +21,8 @@ CASES = [
     (cl.gap_fill_interpolation, cl.GAP_FILL_INTERPOLATION_SQL, 9),
     (cl.seasonal_trend_fit, cl.SEASONAL_TREND_FIT_SQL, 5),
     (cl.uncertainty_weighted_trend, cl.UNCERTAINTY_WEIGHTED_TREND_SQL, 6),
+    (cl.annual_anomaly_by_country, cl.ANNUAL_ANOMALY_BY_COUNTRY_SQL, 9),
+    (cl.global_anomaly_by_year, cl.GLOBAL_ANOMALY_BY_YEAR_SQL, 9),
 ]
 
 
