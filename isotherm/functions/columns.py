@@ -130,14 +130,13 @@ def date_label(dt: str | Column) -> Column:
 
 
 def value_label(value: str | Column) -> Column:
-    """Two-decimal label rounded half away from zero from the value's shortest
-    decimal form (so 2.675 gives 2.68), minus sign kept, NaN as 'NaN'."""
+    """Two-decimal label rounded half away from zero from the value's decimal
+    text form (so 2.675 gives 2.68), NaN as 'NaN'. Spark rounds a double
+    through its decimal text with HALF_UP, with no intermediate rounding."""
     value = col_of(value)
-    shortest = value.cast("string").try_cast("decimal(38,10)")
-    rounded = F.round(shortest, 2).cast("decimal(38,2)")
     return (F.when(value.isNull(), F.lit(None).cast("string"))
             .when(F.isnan(value), F.lit("NaN"))
-            .otherwise(rounded.cast("string")))
+            .otherwise(F.format_string("%.2f", F.round(value, 2))))
 
 
 def prefix_label(c: str | Column, prefix: str = DATE_LABEL_PREFIX) -> Column:

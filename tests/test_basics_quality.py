@@ -168,3 +168,10 @@ def test_revision_delays(spark, request, folder):
             assert ranks and min(abs(k - len(revised) / 2) for k in ranks) <= 0.01 * len(revised) + 1
         else:
             assert r.median_delay_days is None
+
+
+def test_value_label_has_no_intermediate_rounding(spark):
+    vals = [1.1649999999999998, -0.9349999999999999, 2.0749999999999997, 1.165, -1.165]
+    from isotherm.functions.columns import value_label
+    got = [r[0] for r in spark.createDataFrame([(v,) for v in vals], "v double").select(value_label("v")).collect()]
+    assert got == ["1.16", "-0.93", "2.07", "1.17", "-1.17"]
