@@ -74,23 +74,25 @@ def annual_anomaly_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country and year, the mean difference of its usable readings from
     the country's 1951-1980 normal for each reading's calendar month, with
     the number of readings behind it (months without a normal are left out).
-    The normals are one row per (country, month) and meet the readings in a
-    join that adaptive execution turns into a broadcast."""
+    Readings are first reduced to sums and counts per (country, year, month),
+    map-side combined, so only those partial rows meet the normals."""
     panel = _panel(spark, data_dir)
     normals = climate.climatology(panel).select("country", "month", "climatology")
-    rows = climate.usable(panel).select("country", F.year("dt").alias("year"), F.month("dt").alias("month"),
-                                        "avg_temp")
-    joined = rows.join(normals, ["country", "month"])
+    partial = climate.usable(panel).groupBy("country", F.year("dt").alias("year"), F.month("dt").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("avg_temp").alias("total"))
+    joined = partial.join(normals, ["country", "month"])
     return joined.groupBy("country", F.col("year").cast("int").alias("year")).agg(
-        F.count(F.lit(1)).alias("n"), F.avg(F.col("avg_temp") - F.col("climatology")).alias("mean_anomaly"))
+        F.sum("n").alias("n"),
+        (F.sum(F.col("total") - F.col("n") * F.col("climatology")) / F.sum("n")).alias("mean_anomaly"))
 
 
 ANNUAL_ANOMALY_BY_COUNTRY_SQL = f"""
 WITH c AS (SELECT country, month(dt) AS m, avg(avg_temp) AS clim FROM country_temps
-           WHERE {USABLE} AND {REFERENCE} GROUP BY 1, 2)
-SELECT t.country, CAST(year(t.dt) AS INTEGER) AS year, count(*) AS n, avg(t.avg_temp - c.clim) AS mean_anomaly
-FROM country_temps t JOIN c ON t.country = c.country AND month(t.dt) = c.m
-WHERE t.avg_temp IS NOT NULL AND NOT isnan(t.avg_temp)
+           WHERE {USABLE} AND {REFERENCE} GROUP BY 1, 2),
+p AS (SELECT country, year(dt) AS yr, month(dt) AS m, count(*) AS n, sum(avg_temp) AS total
+      FROM country_temps WHERE {USABLE} GROUP BY 1, 2, 3)
+SELECT p.country, CAST(yr AS INTEGER) AS year, sum(n) AS n, sum(total - n * clim) / sum(n) AS mean_anomaly
+FROM p JOIN c ON p.country = c.country AND p.m = c.m
 GROUP BY 1, 2
 """
 

@@ -14,6 +14,7 @@ constants state the same results in SQL over the tables, for tests.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from isotherm.operators import compare, series
 from isotherm.operators.latest import latest_per_key
@@ -73,6 +74,50 @@ def largest_deviation_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return largest_deviation_of(panel, baseline)
 
 
+def revision_impact_on_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month present in both the panel and the global series: the
+    all-country mean from the first-loaded versions (earliest load, ties to
+    the smaller reading) and from the current versions (latest load, ties to
+    the larger reading), empty readings as zero; the change between them,
+    averaged per country-month so unrevised months change by exactly zero;
+    and each mean's gap to the current global land value (empty as zero).
+    Shows how much later revisions move the deviation analysis.
+
+    Both versions of every country-month come out of one keyed aggregation
+    (a struct minimum and maximum), so no join of the panel with itself.
+    """
+    panel = tables.country_temps(spark, data_dir)
+    versions = panel.groupBy("country", "dt").agg(
+        F.min(F.struct("loaded_at", "avg_temp")).alias("first"),
+        F.max(F.struct("loaded_at", "avg_temp")).alias("current"))
+    f = F.coalesce(F.col("first.avg_temp"), F.lit(0.0))
+    c = F.coalesce(F.col("current.avg_temp"), F.lit(0.0))
+    means = versions.groupBy("dt").agg(
+        F.avg(f).alias("first_mean"), F.avg(c).alias("current_mean"), F.avg(c - f).alias("mean_change"))
+    base = series.baseline_values(current_baseline(tables.global_temps(spark, data_dir)))
+    return base.join(means, "dt").select(
+        "dt", "baseline_value", "first_mean", "current_mean", "mean_change",
+        F.abs(F.col("baseline_value") - F.col("first_mean")).alias("first_gap"),
+        F.abs(F.col("baseline_value") - F.col("current_mean")).alias("current_gap"))
+
+
+REVISION_IMPACT_ON_DEVIATION_SQL = """
+WITH f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY country, dt
+             ORDER BY loaded_at, avg_temp NULLS FIRST) AS rn FROM country_temps) WHERE rn = 1),
+c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY country, dt
+             ORDER BY loaded_at DESC, avg_temp DESC NULLS LAST) AS rn FROM country_temps) WHERE rn = 1),
+g AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY dt
+             ORDER BY loaded_at DESC, land_avg_temp DESC NULLS LAST) AS rn FROM global_temps) WHERE rn = 1),
+m AS (SELECT f.dt, avg(coalesce(f.avg_temp, 0.0)) AS first_mean, avg(coalesce(c.avg_temp, 0.0)) AS current_mean,
+             avg(coalesce(c.avg_temp, 0.0) - coalesce(f.avg_temp, 0.0)) AS mean_change
+      FROM f JOIN c ON f.country = c.country AND f.dt = c.dt GROUP BY f.dt)
+SELECT g.dt, coalesce(g.land_avg_temp, 0.0) AS baseline_value, first_mean, current_mean, mean_change,
+       abs(coalesce(g.land_avg_temp, 0.0) - first_mean) AS first_gap,
+       abs(coalesce(g.land_avg_temp, 0.0) - current_mean) AS current_gap
+FROM g JOIN m ON g.dt = m.dt
+"""
+
+
 def deviation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every month where the global value and the all-country mean differ by
     more than the threshold, zeros kept, in date order."""

@@ -61,6 +61,41 @@ ORDER BY warming DESC, city, latitude, longitude LIMIT 10
 """
 
 
+def city_anomaly_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city and decade, the mean difference of its usable readings from
+    the city's own 1951-1980 normal for each reading's calendar month, with
+    the number of readings behind it (months without a normal left out).
+
+    The city panel is first reduced to sums and counts per (city, decade,
+    month), map-side combined, so only those partial rows meet the normals:
+    mean anomaly = sum over months of (sum - count * normal) / total count.
+    """
+    city = climate.usable(tables.city_temps(spark, data_dir))
+    month = F.month("dt")
+    normals = city.where(in_reference_period("dt", 1951, 1980)).groupBy(*CITY_KEY, month.alias("month")).agg(
+        F.avg("avg_temp").alias("normal"))
+    partial = city.groupBy(*CITY_KEY, decade_of("dt").alias("decade"), month.alias("month")).agg(
+        F.min("country").alias("country"), F.count(F.lit(1)).alias("n"), F.sum("avg_temp").alias("total"))
+    joined = partial.join(normals, [*CITY_KEY, "month"])
+    return joined.groupBy(*CITY_KEY, "decade").agg(
+        F.min("country").alias("country"), F.sum("n").alias("n"),
+        (F.sum(F.col("total") - F.col("n") * F.col("normal")) / F.sum("n")).alias("mean_anomaly")).select(
+        *CITY_KEY, "country", "decade", "n", "mean_anomaly")
+
+
+CITY_ANOMALY_BY_DECADE_SQL = f"""
+WITH u AS (SELECT * FROM city_temps WHERE {USABLE}),
+c AS (SELECT city, latitude, longitude, month(dt) AS m, avg(avg_temp) AS normal FROM u
+      WHERE dt BETWEEN DATE '1951-01-01' AND DATE '1980-12-01' GROUP BY 1, 2, 3, 4),
+p AS (SELECT city, latitude, longitude, CAST(floor(year(dt) / 10) * 10 AS INTEGER) AS decade, month(dt) AS m,
+             min(country) AS country, count(*) AS n, sum(avg_temp) AS total FROM u GROUP BY 1, 2, 3, 4, 5)
+SELECT p.city, p.latitude, p.longitude, min(country) AS country, decade, sum(n) AS n,
+       sum(total - n * normal) / sum(n) AS mean_anomaly
+FROM p JOIN c ON p.city = c.city AND p.latitude = c.latitude AND p.longitude = c.longitude AND p.m = c.m
+GROUP BY 1, 2, 3, 5
+"""
+
+
 def largest_deviation_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country, the reading farthest from the global land mean of its
     month; ties to the later month, then larger reading, then larger

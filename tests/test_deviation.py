@@ -15,6 +15,7 @@ CASES = [
     (dv.sum_count_by_key, dv.SUM_COUNT_BY_KEY_SQL, False),
     (dv.sum_by_key, dv.SUM_BY_KEY_SQL, False),
     (dv.join_series, dv.JOIN_SERIES_SQL, False),
+    (dv.revision_impact_on_deviation, dv.REVISION_IMPACT_ON_DEVIATION_SQL, False),
 ]
 
 

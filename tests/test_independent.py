@@ -150,3 +150,24 @@ def test_weighted_trend_equals_numpy_weighted_fit(spark, sf001):
         assert got[c].slope_per_century == pytest.approx(100 * slope, rel=1e-6, abs=1e-6)
         checked += 1
     assert checked > 0
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_city_anomaly_equals_per_reading_mean(spark, request, folder):
+    from isotherm.plans import spatial
+    data_dir = request.getfixturevalue(folder)
+    expected = duck_rows("""
+        WITH u AS (SELECT * FROM city_temps WHERE avg_temp IS NOT NULL AND NOT isnan(avg_temp)),
+        c AS (SELECT city, latitude, longitude, month(dt) AS m, avg(avg_temp) AS normal FROM u
+              WHERE dt BETWEEN DATE '1951-01-01' AND DATE '1980-12-01' GROUP BY 1, 2, 3, 4)
+        SELECT u.city, u.latitude, u.longitude, CAST(floor(year(dt) / 10) * 10 AS INTEGER), count(*),
+               avg(avg_temp - normal)
+        FROM u JOIN c ON u.city = c.city AND u.latitude = c.latitude AND u.longitude = c.longitude
+                      AND month(u.dt) = c.m
+        GROUP BY 1, 2, 3, 4""", data_dir)
+    got = {(r.city, r.latitude, r.longitude, r.decade): (r.n, r.mean_anomaly)
+           for r in spatial.city_anomaly_by_decade(spark, data_dir).collect()}
+    assert len(got) == len(expected)
+    for city, lat, lon, decade, n, mean in expected:
+        gn, gmean = got[(city, lat, lon, decade)]
+        assert gn == n and gmean == pytest.approx(mean, rel=1e-9, abs=1e-9)

@@ -17,6 +17,7 @@ CASES = [
     (sp.duplicate_city_names, sp.DUPLICATE_CITY_NAMES_SQL),
     (sp.parse_city_coordinates, sp.PARSE_CITY_COORDINATES_SQL),
     (sp.unified_panel, sp.UNIFIED_PANEL_SQL),
+    (sp.city_anomaly_by_decade, sp.CITY_ANOMALY_BY_DECADE_SQL),
 ]
 
 
