@@ -49,11 +49,10 @@ FROM p ORDER BY series, dt
 """
 
 
-def chart_axes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per series: date and value ranges (NaN left out) and one tick per
-    January 1 from the first year to the last."""
-    pts = chart_points(spark, data_dir)
-    ranges = pts.groupBy("series").agg(
+def axes_of(points: DataFrame) -> DataFrame:
+    """Per series of (series, dt, value) points: date and value ranges (NaN
+    left out) and one tick per January 1 from the first year to the last."""
+    ranges = points.groupBy("series").agg(
         F.min("dt").alias("x_min"), F.max("dt").alias("x_max"),
         F.min(F.when(~F.isnan("value"), F.col("value"))).alias("y_min"),
         F.max(F.when(~F.isnan("value"), F.col("value"))).alias("y_max"))
@@ -63,6 +62,12 @@ def chart_axes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranges.select("series", F.explode(ticks).alias("tick"), "x_min", "x_max", "y_min", "y_max")
 
 
+def chart_axes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series: date and value ranges (NaN left out) and one tick per
+    January 1 from the first year to the last."""
+    return axes_of(chart_points(spark, data_dir))
+
+
 CHART_AXES_SQL = """
 WITH p AS (
   SELECT 'panel' AS series, dt, avg(coalesce(avg_temp, 0.0)) AS value FROM country_temps GROUP BY dt

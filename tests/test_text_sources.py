@@ -167,3 +167,15 @@ def test_csv_sql_parquet_appends_whole_table_each_run(spark, files, tmp_path):
     assert stored.count() == 12
     csv_sql_parquet(spark, files, out)
     assert spark.read.parquet(out).count() == 24
+
+
+def test_golden_pair_chart_axes(spark, files):
+    from pyspark.sql import functions as F
+    from isotherm.plans.charts import axes_of
+    panel, _ = _panel_and_baseline(spark, files)
+    points = series.panel_means(panel).select(F.lit("panel").alias("series"), "dt",
+                                              F.col("panel_mean").alias("value"))
+    rows = axes_of(points).orderBy("tick").collect()
+    assert len(rows) == 8
+    assert (rows[0].tick.year, rows[-1].tick.year) == (1743, 1750)
+    assert (rows[0].y_min, rows[0].y_max) == (-6.0, 30.0)
