@@ -12,10 +12,16 @@
 
 Both exchange Arrow record batches with Python directly (``mapInArrow``,
 ``applyInArrow``) so NaN readings stay NaN instead of turning into NULL.
+
+A user function travels to the Python workers with the task. Functions
+defined in this package are shipped by value, so the workers need no copy of
+the package; a caller's own function must be importable on the workers (or
+be defined in ``__main__`` or a closure), as with any PySpark function.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 from functools import reduce
 from typing import Any
@@ -29,12 +35,22 @@ from pyspark.sql.types import StructType
 PARTIAL_FOLD_MAX_KEYS = 100_000
 
 
+def _ship_by_value(f: Callable) -> None:
+    """Pickle functions of this package by value, so that workers without the
+    package installed can still run them."""
+    from pyspark import cloudpickle
+    module = sys.modules.get(getattr(f, "__module__", "") or "")
+    if module is not None and module.__name__.split(".")[0] == __name__.split(".")[0]:
+        cloudpickle.register_pickle_by_value(module)
+
+
 def apply_rows(df: DataFrame, f: Callable[[dict], Any], schema: StructType | str) -> DataFrame:
     """Apply ``f`` to every row (given as a dict of column values).
 
     ``f`` returns ``None`` to drop the row, or the output row as a tuple,
     list or dict matching ``schema``.
     """
+    _ship_by_value(f)
     out_schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
     names = out_schema.fieldNames()
     arrow_schema = to_arrow_schema(out_schema)
@@ -60,6 +76,7 @@ def reduce_by_key(df: DataFrame, keys: list[str], values: list[str],
     columns. The result does not depend on row order or partitioning beyond
     floating-point rounding.
     """
+    _ship_by_value(f)
     out_schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
     names = out_schema.fieldNames()
     arrow_schema = to_arrow_schema(out_schema)
