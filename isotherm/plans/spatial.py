@@ -96,6 +96,52 @@ GROUP BY 1, 2, 3, 5
 """
 
 
+def state_anomaly_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and year, the mean difference of its usable readings from the
+    state's own 1951-1980 normal for each reading's calendar month, beside the
+    same measure for its country, and the difference between the two
+    (regional departure). Both panels are reduced to sums and counts per
+    (entity, year, month) before they meet their normals."""
+    def anomalies(panel: DataFrame, keys: list[str], name: str) -> DataFrame:
+        rows = climate.usable(panel)
+        month = F.month("dt")
+        normals = rows.where(in_reference_period("dt", 1951, 1980)).groupBy(*keys, month.alias("month")).agg(
+            F.avg("avg_temp").alias("normal"))
+        partial = rows.groupBy(*keys, F.year("dt").alias("year"), month.alias("month")).agg(
+            F.count(F.lit(1)).alias("n"), F.sum("avg_temp").alias("total"))
+        return partial.join(normals, [*keys, "month"]).groupBy(*keys, "year").agg(
+            F.sum("n").alias(f"{name}_n"),
+            (F.sum(F.col("total") - F.col("n") * F.col("normal")) / F.sum("n")).alias(f"{name}_anomaly"))
+
+    state = anomalies(tables.state_temps(spark, data_dir), ["state", "country"], "state")
+    country = anomalies(tables.country_temps(spark, data_dir), ["country"], "country")
+    joined = state.join(country, ["country", "year"], "left")
+    return joined.select(
+        "state", "country", F.col("year").cast("int").alias("year"), F.col("state_n").alias("n"),
+        "state_anomaly", "country_anomaly",
+        (F.col("state_anomaly") - F.col("country_anomaly")).alias("departure"))
+
+
+def _anomaly_sql(table: str, keys: str, prefix: str) -> str:
+    return f"""
+  {prefix}_c AS (SELECT {keys}, month(dt) AS m, avg(avg_temp) AS normal FROM {table}
+         WHERE {USABLE} AND dt BETWEEN DATE '1951-01-01' AND DATE '1980-12-01' GROUP BY ALL),
+  {prefix}_p AS (SELECT {keys}, year(dt) AS yr, month(dt) AS m, count(*) AS n, sum(avg_temp) AS total
+         FROM {table} WHERE {USABLE} GROUP BY ALL),
+  {prefix}_a AS (SELECT {", ".join(f"p.{k.strip()}" for k in keys.split(","))}, yr, sum(n) AS n,
+                sum(total - n * normal) / sum(n) AS anomaly
+         FROM {prefix}_p p JOIN {prefix}_c c USING ({keys}, m) GROUP BY ALL)"""
+
+
+STATE_ANOMALY_BY_YEAR_SQL = f"""
+WITH {_anomaly_sql("state_temps", "state, country", "s").strip()},
+{_anomaly_sql("country_temps", "country", "k").strip()}
+SELECT s.state, s.country, CAST(s.yr AS INTEGER) AS year, s.n, s.anomaly AS state_anomaly,
+       k.anomaly AS country_anomaly, s.anomaly - k.anomaly AS departure
+FROM s_a s LEFT JOIN k_a k ON s.country = k.country AND s.yr = k.yr
+"""
+
+
 def largest_deviation_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country, the reading farthest from the global land mean of its
     month; ties to the later month, then larger reading, then larger

@@ -18,6 +18,7 @@ CASES = [
     (sp.parse_city_coordinates, sp.PARSE_CITY_COORDINATES_SQL),
     (sp.unified_panel, sp.UNIFIED_PANEL_SQL),
     (sp.city_anomaly_by_decade, sp.CITY_ANOMALY_BY_DECADE_SQL),
+    (sp.state_anomaly_by_year, sp.STATE_ANOMALY_BY_YEAR_SQL),
 ]
 
 
