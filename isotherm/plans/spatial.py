@@ -96,6 +96,37 @@ GROUP BY 1, 2, 3, 5
 """
 
 
+def hemisphere_anomaly_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hemisphere ('N' or 'S') and year, the mean difference of usable
+    city readings from each city's own 1951-1980 normal for the reading's
+    calendar month, with the number of readings behind it. City readings are
+    reduced to sums and counts per (city, year, month) before they meet the
+    normals."""
+    city = climate.usable(tables.city_temps(spark, data_dir)).where(hemisphere("latitude").isNotNull())
+    month = F.month("dt")
+    normals = city.where(in_reference_period("dt", 1951, 1980)).groupBy(*CITY_KEY, month.alias("month")).agg(
+        F.avg("avg_temp").alias("normal"))
+    partial = city.groupBy(*CITY_KEY, F.year("dt").alias("year"), month.alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("avg_temp").alias("total"))
+    joined = partial.join(normals, [*CITY_KEY, "month"]).withColumn("hemisphere", hemisphere("latitude"))
+    return joined.groupBy("hemisphere", F.col("year").cast("int").alias("year")).agg(
+        F.sum("n").alias("n"),
+        (F.sum(F.col("total") - F.col("n") * F.col("normal")) / F.sum("n")).alias("mean_anomaly"))
+
+
+HEMISPHERE_ANOMALY_BY_YEAR_SQL = f"""
+WITH u AS (SELECT * FROM city_temps WHERE {USABLE} AND right(latitude, 1) IN ('N', 'S')),
+c AS (SELECT city, latitude, longitude, month(dt) AS m, avg(avg_temp) AS normal FROM u
+      WHERE dt BETWEEN DATE '1951-01-01' AND DATE '1980-12-01' GROUP BY 1, 2, 3, 4),
+p AS (SELECT city, latitude, longitude, year(dt) AS yr, month(dt) AS m, count(*) AS n, sum(avg_temp) AS total
+      FROM u GROUP BY 1, 2, 3, 4, 5)
+SELECT right(p.latitude, 1) AS hemisphere, CAST(yr AS INTEGER) AS year, sum(n) AS n,
+       sum(total - n * normal) / sum(n) AS mean_anomaly
+FROM p JOIN c ON p.city = c.city AND p.latitude = c.latitude AND p.longitude = c.longitude AND p.m = c.m
+GROUP BY 1, 2
+"""
+
+
 def state_anomaly_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state and year, the mean difference of its usable readings from the
     state's own 1951-1980 normal for each reading's calendar month, beside the

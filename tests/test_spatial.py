@@ -19,6 +19,7 @@ CASES = [
     (sp.unified_panel, sp.UNIFIED_PANEL_SQL),
     (sp.city_anomaly_by_decade, sp.CITY_ANOMALY_BY_DECADE_SQL),
     (sp.state_anomaly_by_year, sp.STATE_ANOMALY_BY_YEAR_SQL),
+    (sp.hemisphere_anomaly_by_year, sp.HEMISPHERE_ANOMALY_BY_YEAR_SQL),
 ]
 
 
