@@ -21,6 +21,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isotherm.llm.words import runs
+
 CHUNK_BYTES = 16 << 20
 # Keys that one range task compares at a time, about.
 RANGE_KEYS = 1 << 21
@@ -80,13 +82,6 @@ def may_repeat(keys: np.ndarray) -> np.ndarray:
     return shared[slot]
 
 
-def runs(ascending: np.ndarray) -> np.ndarray:
-    """Where each run of equal values begins."""
-    if not len(ascending):
-        return np.zeros(0, np.int64)
-    return np.flatnonzero(np.concatenate(([True], ascending[1:] != ascending[:-1])))
-
-
 def send(short: np.ndarray, anchor: np.ndarray | None, chunk: int) -> pa.Table:
     """A chunk's distinct shortened keys, one row per range. A key is marked if
     it occurs several times here and if any occurrence is an anchor (all are,

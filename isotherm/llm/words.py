@@ -31,6 +31,13 @@ def mix64(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def runs(ascending: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    if not len(ascending):
+        return np.zeros(0, np.int64)
+    return np.flatnonzero(np.concatenate(([True], ascending[1:] != ascending[:-1])))
+
+
 def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges ``(first, last)`` of at most ``max_bytes`` text bytes each,
     or of one longer text."""
@@ -101,11 +108,10 @@ class WordSplitter:
     """
 
     def __init__(self, separators: bytes = WHITE_SPACE, lower: bool = False):
-        self.inside = np.ones(256, bool)
-        self.inside[np.frombuffer(separators, np.uint8)] = False
         self.fold = np.arange(256, dtype=np.uint8)
         if lower:
             self.fold[65:91] += 32
+        self.inside = ~np.isin(self.fold, np.frombuffer(separators, np.uint8))
         self.values = mix64(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))[self.fold]
         self.values[~self.inside] = 0
         self._weigh(BLOCK_BYTES + 1)
