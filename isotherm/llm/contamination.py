@@ -131,8 +131,10 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 def clean_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark passage, columns unchanged."""
-    found = find_items(documents.select(F.struct(*documents.columns).alias("row"), F.col("text")), benchmark)
-    return found.where(F.size("passages") == 0).select("row.*")
+    others = [c for c in documents.columns if c != "text"]
+    found = find_items(documents.select("text", F.struct(F.lit(0), *others).alias("others")), benchmark)
+    return found.where(F.size("passages") == 0).select(
+        *[F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in documents.columns])
 
 
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
+BLOCK_ROWS = 1 << 15
 # ASCII white space: blank, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
@@ -39,13 +40,13 @@ def runs(ascending: np.ndarray) -> np.ndarray:
 
 
 def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges ``(first, last)`` of at most ``max_bytes`` text bytes each,
-    or of one longer text."""
+    """Row ranges ``(first, last)`` of at most ``BLOCK_ROWS`` texts and
+    ``max_bytes`` text bytes each, or of one longer text."""
     ends = _offsets(texts)[1:]
     first = 0
     while first < len(texts):
         base = ends[first - 1] if first else _offsets(texts)[0]
-        last = max(int(np.searchsorted(ends, base + max_bytes, side="right")), first + 1)
+        last = max(min(int(np.searchsorted(ends, base + max_bytes, side="right")), first + BLOCK_ROWS), first + 1)
         yield first, last
         first = last
 
