@@ -1,0 +1,62 @@
+"""License rules on quoted license text; quality scores on held-out labels."""
+
+from collections import Counter
+
+import numpy as np
+
+from isotherm.llm import licenses, quality
+
+MIT = """The MIT License
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+
+
+def test_rules(spark):
+    docs = [(1, "some | table\nReleased under the MIT License.\nmore"), (2, MIT), (3, None), (4, ""),
+            (5, "About a license. Nothing known."), (6, "Licensed under CC BY-NC 4.0. Licensed under the Apache License, Version 2.0."),
+            (7, "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."),
+            (8, ". ".join(["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+                           *[licenses.SENTENCES[k][0] for k in ("bsd-source", "bsd-binary", "bsd-as-is")]]) + ".")]
+    df = spark.createDataFrame([(i, t, "x") for i, t in docs], "doc_id long, text string, licenses string")
+    found = licenses.find_licenses(df)
+    got = {r.doc_id: r.licenses for r in found.collect()}
+    assert got == {1: ["MIT"], 2: ["MIT"], 3: [], 4: [], 5: [], 6: ["Apache-2.0", "CC-BY-NC-4.0"], 7: [], 8: ["BSD-2-Clause"]}
+    assert "Python" not in found._jdf.queryExecution().toString()
+
+
+def test_probabilities_sum_to_one():
+    draw = np.random.default_rng(1)
+    counts = (draw.random((quality.SYMBOLS,) * 4) < 0.01) * draw.integers(1, 9, (quality.SYMBOLS,) * 4)
+    assert np.allclose(np.exp(quality.kneser_ney(counts)).sum(axis=-1), 1)
+
+
+def test_runs_match_a_plain_count(spark):
+    texts = ["Hello World 12", "", None, "abc", "abcd", "ñandú\n.,;!" * 50]
+    symbol, expected = quality.alphabet(), Counter()
+    for text in texts:
+        s = [int(symbol[b]) for b in (text or "").encode()]
+        expected.update(sum(x * quality.SYMBOLS ** (3 - k) for k, x in enumerate(s[i:i + 4])) for i in range(len(s) - 3))
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r.run: r.n for r in quality.count_runs(df).collect()} == dict(expected)
+
+
+def test_keeps_good_text(spark, sf001):
+    found = quality.document_quality(spark, sf001).join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id").collect()
+    good, bad = [r for r in found if r.quality == 1], [r for r in found if r.quality == 0]
+    assert sum(r.keep for r in good) >= 0.97 * len(good)
+    assert np.median([r.perplexity for r in bad]) > np.median([r.perplexity for r in good])
+
+
+def test_no_trusted_text(spark):
+    df = spark.createDataFrame([(1, "some text", None), (2, None, "en")], "doc_id long, text string, lang string")
+    rows = quality.score_quality(df, df.where("false")).collect()
+    assert all(r.keep for r in rows) and [r.perplexity is None for r in rows] == [False, True]
+    assert quality.score_quality(df.where("false"), df).collect() == []
