@@ -15,9 +15,9 @@ DATE_LABEL_PREFIX = "Datas: "
 # Strict forms accepted in delivered files: a year-month-day date with four
 # year digits and one- or two-digit month and day, and a decimal measure that
 # may carry an exponent and surrounding spaces.
-DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-NUMBER_TEXT_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
-NAN_TEXT_PATTERN = r"^ *nan *$"
+DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+NUMBER_TEXT_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+NAN_TEXT_PATTERN = r"^ *nan *\z"
 
 # Coordinates as delivered: degrees with decimals and a hemisphere letter
 # (S and W mark negative values).

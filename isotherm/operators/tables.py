@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,19 +48,14 @@ def uniform_draw(seed: int, key_cols: list[str]):
     return bits.cast("double") / float(1 << 32)
 
 
-def poisson_cdf(fraction: float, cap: int) -> list[float]:
-    """P(K <= k) for K ~ Poisson(fraction), k = 0..cap-1."""
-    cdf, p, acc = [], math.exp(-fraction), 0.0
-    for k in range(cap):
-        acc += p
-        cdf.append(acc)
-        p *= fraction / (k + 1)
-    return cdf
-
-
-def poisson_cap(fraction: float) -> int:
-    """Copies beyond this have probability far below one in 2^32 draws."""
-    return max(12, int(fraction + 12 * math.sqrt(fraction) + 12))
+def poisson_cdf(fraction: float) -> list[float]:
+    """P(K <= k) for K ~ Poisson(fraction), k from 0 until the rest is far below
+    the resolution of a draw (one in 2^32)."""
+    if fraction == 0:
+        return [1.0]
+    last = int(fraction + 12 * math.sqrt(fraction) + 24)
+    terms = (math.exp(k * math.log(fraction) - fraction - math.lgamma(k + 1)) for k in range(last))
+    return list(accumulate(terms))
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int, key_cols: list[str] | None = None) -> DataFrame:
@@ -71,8 +67,7 @@ def bernoulli_sample(df: DataFrame, fraction: float, seed: int, key_cols: list[s
     return df.where(uniform_draw(seed, key_cols or df.columns) < F.lit(fraction))
 
 
-def poisson_sample(df: DataFrame, fraction: float, seed: int, key_cols: list[str] | None = None,
-                   max_copies: int | None = None) -> DataFrame:
+def poisson_sample(df: DataFrame, fraction: float, seed: int, key_cols: list[str] | None = None) -> DataFrame:
     """Sample with replacement: each row appears Poisson(``fraction``) times.
 
     The count is drawn by inverting the Poisson distribution function at a
@@ -80,12 +75,9 @@ def poisson_sample(df: DataFrame, fraction: float, seed: int, key_cols: list[str
     """
     if fraction < 0:
         raise ValueError("fraction must be non-negative")
-    cap = max_copies or poisson_cap(fraction)
-    u = uniform_draw(seed, key_cols or df.columns)
-    cdf = poisson_cdf(fraction, cap)
-    copies = F.lit(cap)
-    for k in reversed(range(cap)):
-        copies = F.when(u < F.lit(cdf[k]), F.lit(k)).otherwise(copies)
+    draw = uniform_draw(seed, key_cols or df.columns)
+    steps = F.array(*[F.lit(p) for p in poisson_cdf(fraction)])
+    copies = F.size(F.filter(steps, lambda p: p <= draw))
     with_count = df.withColumn("_copies", copies)
     return (with_count.where(F.col("_copies") > 0)
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))

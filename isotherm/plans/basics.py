@@ -97,9 +97,9 @@ SELECT dt, panel_mean FROM s WHERE {_draw_sql(SAMPLE_SEED, 'dt')} < {SAMPLE_FRAC
 
 
 def _copies_sql(seed: int, key: str, fraction: float) -> str:
-    cap = ops.poisson_cap(fraction)
-    cases = " ".join(f"WHEN u < {c!r} THEN {k}" for k, c in enumerate(ops.poisson_cdf(fraction, cap)))
-    return f"CASE {cases} ELSE {cap} END"
+    steps = ops.poisson_cdf(fraction)
+    cases = " ".join(f"WHEN u < {c!r} THEN {k}" for k, c in enumerate(steps))
+    return f"CASE {cases} ELSE {len(steps)} END"
 
 
 SAMPLE_WITH_REPLACEMENT_SQL = f"""

@@ -150,8 +150,7 @@ def uncertainty_weighted_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     uncertainty; countries need two such years. Computed from weighted sums
     per (country, year), then per country, with years counted from 1900 to
     keep the sums well conditioned."""
-    panel = _panel(spark, data_dir).where(
-        (F.col("dt") >= F.lit("1900-01-01").cast("date")) & (F.col("dt") < F.lit("2014-01-01").cast("date")))
+    panel = _panel(spark, data_dir).where(F.col("dt") >= F.lit("1900-01-01").cast("date"))
     rows = climate.usable(panel).where(is_usable("avg_temp_uncertainty") & (F.col("avg_temp_uncertainty") > 0))
     w = 1.0 / (F.col("avg_temp_uncertainty") * F.col("avg_temp_uncertainty"))
     yearly = rows.groupBy("country", (F.year("dt") - 1900).alias("x")).agg(
@@ -177,7 +176,7 @@ UNCERTAINTY_WEIGHTED_TREND_SQL = f"""
 WITH r AS (SELECT country, year(dt) - 1900 AS x, 1.0 / (avg_temp_uncertainty * avg_temp_uncertainty) AS w, avg_temp
            FROM country_temps
            WHERE {USABLE} AND avg_temp_uncertainty IS NOT NULL AND NOT isnan(avg_temp_uncertainty)
-             AND avg_temp_uncertainty > 0 AND dt >= DATE '1900-01-01' AND dt < DATE '2014-01-01'),
+             AND avg_temp_uncertainty > 0 AND dt >= DATE '1900-01-01'),
 y AS (SELECT country, x, sum(w) AS w, sum(w * avg_temp) / sum(w) AS y FROM r GROUP BY 1, 2),
 m AS (SELECT country, count(*) AS n_years, sum(w * x) / sum(w) AS mx, sum(w * y) / sum(w) AS my
       FROM y GROUP BY country HAVING count(*) >= 2),

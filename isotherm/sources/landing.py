@@ -211,12 +211,17 @@ def read_text_files(spark: SparkSession, root: str, pattern: str = "*") -> DataF
     return numbered.select("file_name", line_no.cast("long").alias("line_no"), "line", "arrived_at")
 
 
-def stream_text_files(spark: SparkSession, root: str, glob: str, max_files_per_trigger: int = 1) -> DataFrame:
+def trigger_options(max_files: int | None) -> dict[str, int]:
+    """Reader options that bound a micro-batch; unset, it takes all new files."""
+    return {} if max_files is None else {"maxFilesPerTrigger": max_files}
+
+
+def stream_text_files(spark: SparkSession, root: str, glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream over ``root/glob`` with the fixed text schema, oldest
     files first, each file read whole and cut into lines (``file_lines``), so
     every line carries its file's first line without a stream-stream join."""
     root = root.rstrip("/")
-    reader = (spark.readStream.format("text").option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = (spark.readStream.format("text").options(**trigger_options(max_files_per_trigger))
               .option("latestFirst", "false"))
     return file_lines(_whole_files(reader, f"{root}/{glob}"), root)
 
