@@ -181,5 +181,6 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_personal_data(spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text"))
     base = F.filter("spans", lambda s: s["kind"] != "term")
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS[:4]]
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    counts = [count(kind) for kind in KINDS[:4]]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

@@ -1,5 +1,6 @@
 """Personal data by form against plain patterns, and disclosing terms."""
 
+import hashlib
 import random
 import re
 
@@ -40,3 +41,14 @@ def test_terms_that_disclose_a_value_are_removed(spark):
     assert rows[61].text == "copied hermit said [EMAIL] again"
     none = spark.createDataFrame([], "doc_id long, text string")
     assert personal.remove_personal_data(none).collect() == []
+
+
+def test_counts_and_places_per_document(spark, sf0001):
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
+    rows = personal.personal_data(spark, sf0001).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        found = personal.find_values(texts[r.doc_id] or "")
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(f[0] == k for f in found) for k in personal.KINDS[:4]]
+        base = ",".join(f"{k}:{a}:{b}" for k, a, b in found)
+        assert r.base_sha256 == hashlib.sha256(base.encode()).hexdigest()
