@@ -21,6 +21,9 @@ from isotherm.llm.words import WordSplitter
 from isotherm.sources.tables import table_path
 
 SAMPLE_ROWS = 4000
+# No language's threshold falls below this, so that few examples cannot make the
+# classifier reject clean text.
+LEAST_THRESHOLD = 0.3
 # Held-back rows of either label that a language needs for its own threshold.
 LEAST_EXAMPLES = 15
 
@@ -93,7 +96,7 @@ def _threshold(scores: np.ndarray, truth: np.ndarray) -> float:
     middle = (levels[1:] + levels[:-1]) / 2
     errors = np.array([(scores[truth] < m).mean() + (scores[~truth] >= m).mean() for m in middle])
     width = np.where(errors <= errors.min() + 1e-12, np.diff(levels), -1)
-    return float(middle[width.argmax()])
+    return max(float(middle[width.argmax()]), LEAST_THRESHOLD)
 
 
 def clean_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
