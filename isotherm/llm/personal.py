@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from isotherm.operators.joins import broadcast_if_bounded
+from isotherm.session import ensure_checkpoint_dir
 from isotherm.sources.tables import table_path
 
 DISCLOSURE = 0.8
@@ -133,7 +134,8 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     """``documents`` with ``spans``: kind, start and end (code points, end
     exclusive) of all personal data, by start and kind. NULL and empty texts
     have none; a column ``spans`` of the input is replaced."""
-    terms = broadcast_if_bounded(disclosing_terms(documents.select("text")))
+    ensure_checkpoint_dir(documents.sparkSession)
+    terms = broadcast_if_bounded(disclosing_terms(documents.select("text")).checkpoint())
     kept = [c for c in documents.columns if c != "spans"]
     no_terms = F.array().cast("array<string>")
     if terms.isEmpty():
