@@ -84,7 +84,7 @@ def test_late_rows_are_dropped_after_their_window_closes(spark, tmp_path):
             os.utime(f"{root}/{i:02d}/{name}", (1_000_000 + i * 100, 1_000_000 + i * 100))
     out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
     jobs.run(jobs.start_late_revision_means(spark, root + "/*/*.parquet", COUNTRY_TEMPS, out, cp,
-                                            delay="7 days", window="7 days"))
+                                            delay="7 days", window="7 days", max_files_per_trigger=1))
     got = {(str(r.dt), r.n, r.mean_temp) for r in jobs.read_late_revision_means(spark, out).collect()}
     assert ("1990-01-01", 2, 2.0) in got
     assert all(mean != 100.0 for _, _, mean in got)
