@@ -10,6 +10,7 @@ cent of its sequences, so groups need not know of each other.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,50 +29,85 @@ GROUP_DOCUMENTS = 16_000
 REMEMBERED_WORDS = 400_000
 # An ASCII control character that is one token of its own between blanks.
 MARK = "\x01"
+# Lower-case Latin letters, then ASCII punctuation without apostrophes.
+PLAIN = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 class WordEncoder:
-    """Token ids for tokenizers that drop white space and fold case, as bytes.
+    """Token ids, as bytes, for byte-level BPE tokenizers with word ends that
+    drop white space, fold case and split letters from punctuation.
 
     Such a tokenizer treats every run between blanks on its own, so each
-    distinct run is encoded once. New runs are encoded in one call, set apart
-    by a marker token.
+    distinct run is encoded once. Most runs are plain letters with punctuation
+    behind them; for these, normalising and splitting change nothing, and the
+    BPE model alone encodes the two parts. Other new runs are encoded in one
+    call, set apart by a marker token. A text that may hold a special token's
+    string is encoded as a whole, since case matters in those.
     """
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.bare = Tokenizer(self.tokenizer.model)
+        self.bare.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary = self.tokenizer.get_vocab()
+        # Tokens that end a word.
+        self.final = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.final[[i for token, i in vocabulary.items() if token.endswith(self.bare.model.end_of_word_suffix)]] = True
         self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.mark = self._ids(MARK)
         self.known: dict[bytes, bytes] = {}
+        self.parts = {"": b""}
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
 
     def encode(self, texts: list[str], end: int) -> list[bytes]:
         """The ids of each text followed by ``end``."""
-        split = [text.encode().lower().split() for text in texts]
+        whole = {row for row, text in enumerate(texts) if "<|" in text}
+        split = [[] if row in whole else text.encode().lower().split() for row, text in enumerate(texts)]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        self._learn(list({word for words in split for word in words} - self.known.keys()))
+            self.parts = {"": b""}
+        self._learn(set().union(*split).difference(self.known))
         last = np.array([end], self.kind).tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) + last for words in split]
-
-    def _learn(self, words: list[bytes]) -> None:
-        # A run with the marker or a special token's string is encoded alone.
-        plain = [w for w in words if MARK.encode() not in w and b"<|" not in w]
-        for word in words if len(self.mark) != 1 else set(words) - set(plain):
+        return [(self._ids(texts[row]).tobytes() if row in whole else b"".join(map(self.known.__getitem__, words)))
+                + last for row, words in enumerate(split)]
+
+    def _learn(self, new: set[bytes]) -> None:
+        words = list(new)
+        matches = list(map(PLAIN.fullmatch, b" ".join(words).decode().split(" "))) if words else []
+        plain = [(word, *match.groups()) for word, match in zip(words, matches) if match]
+        parts = list({part for _, *both in plain for part in both}.difference(self.parts))
+        if parts:
+            ids = np.array(self.bare.encode_batch_fast([" ".join(parts)], add_special_tokens=False)[0].ids, self.kind)
+            self.parts.update(zip(parts, self._cut(ids, np.flatnonzero(self.final[ids]) + 1), strict=True))
+        known = self.parts
+        self.known.update([(word, known[letters] + known[signs]) for word, letters, signs in plain])
+        self._learn_marked([word for word, match in zip(words, matches) if not match])
+
+    def _learn_marked(self, words: list[bytes]) -> None:
+        # A run with the marker itself is encoded alone.
+        joined = [w for w in words if MARK.encode() not in w] if len(self.mark) == 1 else []
+        for word in set(words).difference(joined):
             self.known[word] = self._ids(word.decode()).tobytes()
-        if not plain or len(self.mark) != 1:
+        if not joined:
             return
-        ids = self._ids(f" {MARK} ".join(w.decode() for w in plain))
+        ids = self._ids(f" {MARK} ".join(w.decode() for w in joined))
         stops = np.append(np.flatnonzero(ids == self.mark[0]), len(ids))
-        raw, width = ids.tobytes(), ids.itemsize
-        start = 0
-        for word, stop in zip(plain, stops.tolist(), strict=True):
-            self.known[word] = raw[start * width:stop * width]
-            start = stop + 1
+        # Each stop is a marker, which belongs to no run.
+        parts = self._cut(ids, stops, gap=1)
+        self.known.update(zip(joined, parts, strict=True))
+
+    @staticmethod
+    def _cut(ids: np.ndarray, stops: np.ndarray, gap: int = 0) -> list[bytes]:
+        """The ids before each stop, ``gap`` ids left out after it."""
+        raw = ids.tobytes()
+        ends = stops * ids.itemsize
+        starts = np.append(0, ends[:-1] + gap * ids.itemsize)
+        return [raw[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
 
 
 def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, end_id: int = 0,
@@ -81,8 +117,8 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = SE
     document's tokens before it), ``length``, ``tokens`` (little-endian unsigned
     32-bit ids), and its place: ``sequence_id`` and ``offset``.
 
-    ``tokenizer_file`` describes a tokenizer that drops white space and folds
-    case; every executor must be able to read it. A NULL or blank text is its
+    ``tokenizer_file`` describes a tokenizer of the kind ``WordEncoder`` takes;
+    every executor must be able to read it. A NULL or blank text is its
     end id alone. Every input row is packed, repeated ids included; other
     columns are ignored.
     """

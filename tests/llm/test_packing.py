@@ -1,6 +1,7 @@
 """Packing: exact token ids, gapless sequences and little waste."""
 
 import os
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -45,6 +46,17 @@ def test_pieces_hold_the_tokenizers_ids(spark, sf0001):
         assert {len(p) for p in pieces.values()} == {2 if r.doc_id == -5 else 1}
 
 
+def test_runs_encode_as_whole_texts_do():
+    # Made-up texts that mix letters, signs, blanks and pieces of control strings.
+    letters = random.Random(1)
+    texts = ["".join(letters.choices("aBß'.s<|> \n\té\u03011Σ \x01ÿ!", k=30)) for _ in range(2000)]
+    texts += ["<|ENDOFTEXT|> a", "a<|endoftext|>B", "don't stop's 'll x", "日本語。 漢字 12ab3", "ß÷×ÿ", "x" * 3000]
+    encoder = packing.WordEncoder(TOKENIZER)
+    for text, raw in zip(texts, encoder.encode(texts, 0), strict=True):
+        ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids + [0]
+        assert np.frombuffer(raw, encoder.kind).tolist() == ids, text
+
+
 def test_few_sequences():
     sizes = np.sort(np.random.default_rng(3).exponential(600, 5000).clip(1, 2048).astype(int))[::-1]
     packer = SquaresPacker(2048)
