@@ -26,7 +26,7 @@ from isotherm.sources.tables import table_path
 SEQUENCE_TOKENS = 2048
 GROUP_DOCUMENTS = 16_000
 # Distinct words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
 # An ASCII control character that is one token of its own between blanks.
 MARK = "\x01"
 # Lower-case Latin letters, then ASCII punctuation without apostrophes.
