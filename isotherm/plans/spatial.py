@@ -96,6 +96,50 @@ GROUP BY 1, 2, 3, 5
 """
 
 
+def band_warming_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ten-degree latitude band and decade, the mean difference of city
+    readings from each city's own 1951-1980 normal for their calendar month,
+    with the cities and readings behind it. Readings without a normal and
+    places without a readable latitude are left out.
+
+    One scan reduces the panel to sums and counts per (city, decade, month),
+    which carry their share of the normals.
+    """
+    city = climate.usable(tables.city_temps(spark, data_dir))
+    city = city.withColumn("lat_deg", signed_coordinate("latitude")).where("lat_deg IS NOT NULL")
+    reference = F.when(in_reference_period("dt", 1951, 1980), F.col("avg_temp"))
+    partial = city.groupBy(*CITY_KEY, (F.floor(F.col("lat_deg") / 10) * 10).cast("int").alias("band"),
+                           decade_of("dt").alias("decade"), F.month("dt").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("avg_temp").alias("total"),
+        F.count(reference).alias("normal_n"), F.sum(reference).alias("normal_total"))
+    # A window holds one row per decade of one city and month.
+    months = Window.partitionBy(*CITY_KEY, "month")
+    normal = F.try_divide(F.sum("normal_total").over(months), F.sum("normal_n").over(months))
+    per_city = partial.withColumn("normal", normal).where("normal IS NOT NULL").groupBy(
+        *CITY_KEY, "band", "decade").agg(
+        F.sum("n").alias("n"), F.sum(F.col("total") - F.col("n") * F.col("normal")).alias("gap"))
+    return per_city.groupBy("band", "decade").agg(
+        F.count(F.lit(1)).alias("cities"), F.sum("n").alias("n"), (F.sum("gap") / F.sum("n")).alias("mean_anomaly"))
+
+
+BAND_WARMING_BY_DECADE_SQL = f"""
+WITH u AS (
+  SELECT *, (CASE WHEN right(latitude, 1) IN ('S', 'W') THEN -1 ELSE 1 END)
+         * TRY_CAST(left(latitude, length(latitude) - 1) AS DOUBLE) AS lat_deg
+  FROM city_temps WHERE {USABLE} AND regexp_matches(latitude, '^[0-9]+\\.[0-9]+[A-Za-z]$')),
+c AS (SELECT city, latitude, longitude, month(dt) AS m, avg(avg_temp) AS normal FROM u
+      WHERE dt BETWEEN DATE '1951-01-01' AND DATE '1980-12-01' GROUP BY 1, 2, 3, 4),
+a AS (
+  SELECT {{'city': u.city, 'latitude': u.latitude, 'longitude': u.longitude}} AS place,
+         CAST(floor(lat_deg / 10) * 10 AS INTEGER) AS band,
+         CAST(floor(year(dt) / 10) * 10 AS INTEGER) AS decade, avg_temp - normal AS anomaly
+  FROM u JOIN c ON u.city IS NOT DISTINCT FROM c.city AND u.latitude = c.latitude
+    AND u.longitude IS NOT DISTINCT FROM c.longitude AND month(dt) = c.m)
+SELECT band, decade, count(DISTINCT place) AS cities, count(*) AS n, avg(anomaly) AS mean_anomaly
+FROM a GROUP BY 1, 2
+"""
+
+
 def hemisphere_anomaly_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hemisphere ('N' or 'S') and year, the mean difference of usable
     city readings from each city's own 1951-1980 normal for the reading's

@@ -225,6 +225,7 @@ def test_landing_jobs_match_sql(spark, request, folder):
     check_against_sql(la.global_ingest_quarantine(spark, data_dir), la.GLOBAL_INGEST_QUARANTINE_SQL, data_dir)
     check_against_sql(la.landing_country_matching(spark, data_dir), la.LANDING_COUNTRY_MATCHING_SQL, data_dir)
     check_against_sql(la.landing_merge_into_panel(spark, data_dir), la.LANDING_MERGE_INTO_PANEL_SQL, data_dir)
+    check_against_sql(la.delivery_lag_by_country(spark, data_dir), la.DELIVERY_LAG_BY_COUNTRY_SQL, data_dir)
     check_against_sql(la.landing_append_idempotent(spark, data_dir), la.LANDING_APPEND_IDEMPOTENT_SQL, data_dir)
     check_against_sql(la.largest_deviation_from_lines(la.tables.landing_lines(spark, data_dir)),
                       la.LARGEST_DEVIATION_FROM_LINES_SQL, data_dir)

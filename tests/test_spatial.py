@@ -5,6 +5,7 @@ from tests.conftest import check_against_sql, duck_rows
 
 CASES = [
     (sp.top_warming_cities, sp.TOP_WARMING_CITIES_SQL),
+    (sp.band_warming_by_decade, sp.BAND_WARMING_BY_DECADE_SQL),
     (sp.largest_deviation_by_country, sp.LARGEST_DEVIATION_BY_COUNTRY_SQL),
     (sp.city_vs_country_deviation, sp.CITY_VS_COUNTRY_DEVIATION_SQL),
     (sp.state_vs_country_deviation, sp.STATE_VS_COUNTRY_DEVIATION_SQL),

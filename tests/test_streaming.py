@@ -86,6 +86,5 @@ def test_late_rows_are_dropped_after_their_window_closes(spark, tmp_path):
     jobs.run(jobs.start_late_revision_means(spark, root + "/*/*.parquet", COUNTRY_TEMPS, out, cp,
                                             delay="7 days", window="7 days", max_files_per_trigger=1))
     got = {(str(r.dt), r.n, r.mean_temp) for r in jobs.read_late_revision_means(spark, out).collect()}
-    assert ("1990-01-01", 2, 2.0) in got
-    assert all(mean != 100.0 for _, _, mean in got)
-    assert ("1990-02-01", 2, 5.5) in got
+    # One row per month, the still open load window of March included.
+    assert got == {("1990-01-01", 2, 2.0), ("1990-02-01", 2, 5.5), ("1990-03-01", 1, 7.0)}
