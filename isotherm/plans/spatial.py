@@ -11,7 +11,7 @@ are aggregated per (country, dt) before the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.columns import (abs_gap, decade_of, hemisphere, in_reference_period,
@@ -61,23 +61,30 @@ ORDER BY warming DESC, city, latitude, longitude LIMIT 10
 """
 
 
+def month_sums(city: DataFrame, *groups: Column | str) -> DataFrame:
+    """City readings as sums (``total``) and counts (``n``) per city, calendar
+    month and further groups, each with its city's 1951-1980 ``normal`` for that
+    month; rows without a normal are left out.
+
+    One scan suffices, since every sum carries its share of the normal. The
+    mean anomaly of any rows is sum(total - n * normal) / sum(n).
+    """
+    reference = F.when(in_reference_period("dt", 1951, 1980), F.col("avg_temp"))
+    partial = city.groupBy(*CITY_KEY, F.month("dt").alias("month"), *groups).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("avg_temp").alias("total"),
+        F.count(reference).alias("normal_n"), F.sum(reference).alias("normal_total"))
+    # A window holds the groups of one city and month, not its readings.
+    months = Window.partitionBy(*CITY_KEY, "month")
+    normal = F.try_divide(F.sum("normal_total").over(months), F.sum("normal_n").over(months))
+    return partial.withColumn("normal", normal).where("normal IS NOT NULL").drop("normal_n", "normal_total")
+
+
 def city_anomaly_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city and decade, the mean difference of its usable readings from
     the city's own 1951-1980 normal for each reading's calendar month, with
-    the number of readings behind it (months without a normal left out).
-
-    The city panel is first reduced to sums and counts per (city, decade,
-    month), map-side combined, so only those partial rows meet the normals:
-    mean anomaly = sum over months of (sum - count * normal) / total count.
-    """
-    city = climate.usable(tables.city_temps(spark, data_dir))
-    month = F.month("dt")
-    normals = city.where(in_reference_period("dt", 1951, 1980)).groupBy(*CITY_KEY, month.alias("month")).agg(
-        F.avg("avg_temp").alias("normal"))
-    partial = city.groupBy(*CITY_KEY, decade_of("dt").alias("decade"), month.alias("month")).agg(
-        F.min("country").alias("country"), F.count(F.lit(1)).alias("n"), F.sum("avg_temp").alias("total"))
-    joined = partial.join(normals, [*CITY_KEY, "month"])
-    return joined.groupBy(*CITY_KEY, "decade").agg(
+    the number of readings behind it (months without a normal left out)."""
+    city = climate.usable(tables.city_temps(spark, data_dir)).dropna(subset=CITY_KEY)
+    return month_sums(city, "country", decade_of("dt").alias("decade")).groupBy(*CITY_KEY, "decade").agg(
         F.min("country").alias("country"), F.sum("n").alias("n"),
         (F.sum(F.col("total") - F.col("n") * F.col("normal")) / F.sum("n")).alias("mean_anomaly")).select(
         *CITY_KEY, "country", "decade", "n", "mean_anomaly")
@@ -100,23 +107,11 @@ def band_warming_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ten-degree latitude band and decade, the mean difference of city
     readings from each city's own 1951-1980 normal for their calendar month,
     with the cities and readings behind it. Readings without a normal and
-    places without a readable latitude are left out.
-
-    One scan reduces the panel to sums and counts per (city, decade, month),
-    which carry their share of the normals.
-    """
+    places without a readable latitude are left out."""
     city = climate.usable(tables.city_temps(spark, data_dir))
     city = city.withColumn("lat_deg", signed_coordinate("latitude")).where("lat_deg IS NOT NULL")
-    reference = F.when(in_reference_period("dt", 1951, 1980), F.col("avg_temp"))
-    partial = city.groupBy(*CITY_KEY, (F.floor(F.col("lat_deg") / 10) * 10).cast("int").alias("band"),
-                           decade_of("dt").alias("decade"), F.month("dt").alias("month")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("avg_temp").alias("total"),
-        F.count(reference).alias("normal_n"), F.sum(reference).alias("normal_total"))
-    # A window holds one row per decade of one city and month.
-    months = Window.partitionBy(*CITY_KEY, "month")
-    normal = F.try_divide(F.sum("normal_total").over(months), F.sum("normal_n").over(months))
-    per_city = partial.withColumn("normal", normal).where("normal IS NOT NULL").groupBy(
-        *CITY_KEY, "band", "decade").agg(
+    band = (F.floor(F.col("lat_deg") / 10) * 10).cast("int").alias("band")
+    per_city = month_sums(city, band, decade_of("dt").alias("decade")).groupBy(*CITY_KEY, "band", "decade").agg(
         F.sum("n").alias("n"), F.sum(F.col("total") - F.col("n") * F.col("normal")).alias("gap"))
     return per_city.groupBy("band", "decade").agg(
         F.count(F.lit(1)).alias("cities"), F.sum("n").alias("n"), (F.sum("gap") / F.sum("n")).alias("mean_anomaly"))
@@ -143,17 +138,10 @@ FROM a GROUP BY 1, 2
 def hemisphere_anomaly_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hemisphere ('N' or 'S') and year, the mean difference of usable
     city readings from each city's own 1951-1980 normal for the reading's
-    calendar month, with the number of readings behind it. City readings are
-    reduced to sums and counts per (city, year, month) before they meet the
-    normals."""
-    city = climate.usable(tables.city_temps(spark, data_dir)).where(hemisphere("latitude").isNotNull())
-    month = F.month("dt")
-    normals = city.where(in_reference_period("dt", 1951, 1980)).groupBy(*CITY_KEY, month.alias("month")).agg(
-        F.avg("avg_temp").alias("normal"))
-    partial = city.groupBy(*CITY_KEY, F.year("dt").alias("year"), month.alias("month")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("avg_temp").alias("total"))
-    joined = partial.join(normals, [*CITY_KEY, "month"]).withColumn("hemisphere", hemisphere("latitude"))
-    return joined.groupBy("hemisphere", F.col("year").cast("int").alias("year")).agg(
+    calendar month, with the number of readings behind it."""
+    city = climate.usable(tables.city_temps(spark, data_dir)).dropna(subset=CITY_KEY)
+    sums = month_sums(city.where(hemisphere("latitude").isNotNull()), F.year("dt").cast("int").alias("year"))
+    return sums.groupBy(hemisphere("latitude").alias("hemisphere"), "year").agg(
         F.sum("n").alias("n"),
         (F.sum(F.col("total") - F.col("n") * F.col("normal")) / F.sum("n")).alias("mean_anomaly"))
 
