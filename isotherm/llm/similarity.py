@@ -6,11 +6,13 @@ components of the links. The search is exact:
 
 1. Equal sets are one node from the start, named by a hash of the set.
 2. Similar sets differ in few shingles. Each set's shingles are dealt into one
-   segment more than that number, so a linked pair has at least one segment in
+   segment more than that number at least, so a linked pair has one segment in
    common. Segments that occur in one set only are dropped before any row is
    made for them.
 3. Sets with a common segment are compared by parity sketches, which never
-   overstate a difference. What passes falls into candidate groups.
+   overstate a difference. What passes falls into candidate groups. Where very
+   many sets have a segment in common, they are dealt out again by another
+   choice of segments, in which a linked pair has one in common as well.
 4. Inside a candidate group, similar sets form up to 64 smaller groups. A
    token-group matrix stores, for each shingle, which groups' unions hold it. It
    bounds a set's overlap with all members of a group; only groups that reach
@@ -33,12 +35,18 @@ from isotherm.operators.joins import broadcast_if_bounded
 from isotherm.session import ensure_checkpoint_dir
 from isotherm.sources.tables import table_path
 
-# Sets sharing one segment that are compared by sketches; a larger bucket is a
-# candidate group as a whole.
+# Sets sharing one segment that are all compared by sketches; a larger bucket is
+# split by other segments.
 BUCKET_SETS = 4096
+# Sets of a larger bucket whose neighbours are found before it is split, so that
+# a large group of near copies is not dealt out again and again.
+PIVOTS = 16
 # Sets of a candidate group that one task compares with each other.
 TASK_SETS = 1500
 
+ROW_TYPES = "segment long, node long, size long, class int, sketch binary"
+ROWS = pa.schema([("segment", pa.int64()), ("node", pa.int64()), ("size", pa.int64()), ("class", pa.int32()), ("sketch", pa.binary())])
+
 
 class Sets:
     """Shingle sets of a run of texts: ``tokens`` (48-bit hashes, ascending) and
@@ -77,23 +85,35 @@ class SizeClasses:
             edges.append(edges[-1] * 100 // percent + 1)
         self.edges = np.array(edges, np.int64)
         self.differ = 2 * (self.edges[1:] - 1) * (100 - percent) // (100 + percent)
-
-    def segments(self, sets: Sets) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """For the own and the next class: its offset (0, 1), each set's class,
-        the segments' hashes and the set each belongs to."""
+        # As many more segments as the smallest sets of a class leave empty.
+        empty = self.differ * np.exp(-(percent / 100) ** 2 * (100 + percent) / (2 * (100 - percent))) if percent < 100 else 0 * self.differ
+        self.count = self.differ + 1 + (1.4 * empty + 3 * np.sqrt(empty)).astype(np.int64)
+
+    def segments(self, sets: Sets, choice: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For the own and the next class: each set's class, the segments' hashes
+        and the set each belongs to, ascending. Every ``choice`` deals the shingles
+        out differently.
+
+        A set with more filled segments than linked sets can differ in has a
+        filled one in common with each of them. Only sets with fewer need their
+        empty segments, which are the same for all sets."""
         level = np.searchsorted(self.edges, np.maximum(sets.sizes, 1), side="right") - 1
         for more in (0, 1):
             klass = level + more
-            count = np.where((sets.sizes > 0) & (self.differ[klass] > 0), self.differ[klass] + 1, 0)
+            count = np.where((sets.sizes > 0) & (self.differ[klass] > 0), self.count[klass], 0)
             base = np.cumsum(count) - count
             owner = np.repeat(np.arange(len(count)), count)
             used = count[sets.text] > 0
             text, tokens = sets.text[used], sets.tokens[used]
-            segment = ((tokens >> np.uint64(16)) * count[text].astype(np.uint64)) >> np.uint64(32)
-            sums = np.zeros(len(owner), np.uint64)
-            np.add.at(sums, base[text] + segment.astype(np.int64), mix64(tokens + np.uint64(7)))
+            drawn = mix64(tokens + np.uint64(choice << 48)) >> np.uint64(32) if choice else tokens >> np.uint64(16)
+            at = base[text] + ((drawn * count[text].astype(np.uint64)) >> np.uint64(32)).astype(np.int64)
+            sums, filled = np.zeros(len(owner), np.uint64), np.zeros(len(owner), bool)
+            np.add.at(sums, at, mix64(tokens + np.uint64(7)))
+            filled[at] = True
             place = np.arange(len(owner)) - base[owner] + klass[owner] * (1 << 40)
-            yield more, klass, mix64(sums + mix64(place.astype(np.uint64))), owner
+            few = np.bincount(owner[filled], minlength=len(count)) <= self.differ[klass]
+            sent = filled | few[owner]
+            yield klass, mix64(sums + mix64(place.astype(np.uint64)))[sent], owner[sent]
 
     def sketches(self, sets: Sets, klass: np.ndarray) -> list[bytes]:
         """One parity bit for each of about five times the allowed difference."""
@@ -133,7 +153,7 @@ def similar_groups(documents: DataFrame, shingle: int = 5, percent: int = 80,
     kind = documents.schema["doc_id"].dataType.simpleString()
     ensure_checkpoint_dir(spark)
     named = texts.mapInArrow(name, f"doc_id {kind}, n_shingles long, node long").checkpoint()
-    links = _links(texts, named, _candidates(texts, classes, shingle, chunk_bytes), classes, shingle)
+    links = _links(texts, named, _candidates(texts, named, classes, shingle, chunk_bytes), classes, shingle)
     found = connected_components(links)
     placed = named.where("n_shingles > 0").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -141,7 +161,7 @@ def similar_groups(documents: DataFrame, shingle: int = 5, percent: int = 80,
             .union(named.where("n_shingles = 0").select("doc_id", "n_shingles", "doc_id")))
 
 
-def _candidates(texts: DataFrame, classes: SizeClasses, shingle: int, chunk_bytes: int) -> DataFrame:
+def _candidates(texts: DataFrame, named: DataFrame, classes: SizeClasses, shingle: int, chunk_bytes: int) -> DataFrame:
     """Edges ``(a, b)`` between sets that may be similar: every linked pair is
     connected by them."""
     docs, total = chunks.chunked(texts, chunk_bytes=chunk_bytes)
@@ -151,7 +171,7 @@ def _candidates(texts: DataFrame, classes: SizeClasses, shingle: int, chunk_byte
         splitter, keys, seen = WordSplitter(lower=True), [], np.zeros(0, np.int64)
         for _, _, sets in _sets(table, splitter, shingle):
             fresh, seen = _fresh(sets.names(), seen)
-            keys += [chunks.shorten(segments[fresh[owner]], bits) for _, _, segments, owner in classes.segments(sets)]
+            keys += [chunks.shorten(segments[fresh[owner]], bits) for _, segments, owner in classes.segments(sets)]
         return chunks.send(np.concatenate(keys), None, table.column("chunk")[0].as_py())
 
     def rows(table: pa.Table, answers: pa.Table) -> pa.Table:
@@ -159,40 +179,120 @@ def _candidates(texts: DataFrame, classes: SizeClasses, shingle: int, chunk_byte
         for _, _, sets in _sets(table, splitter, shingle) if len(table) and len(shared) else []:
             names = sets.names()
             fresh, seen = _fresh(names, seen)
-            for _, klass, segments, owner in classes.segments(sets):
+            for klass, segments, owner in classes.segments(sets):
                 at = np.flatnonzero(fresh[owner] & chunks.member(chunks.shorten(segments, bits), shared))
-                sketches = pa.array(classes.sketches(sets, klass), pa.binary())
-                out.append(pa.table([pa.array(segments[at].view(np.int64)), pa.array(names[owner[at]]), pa.array(sets.sizes[owner[at]]),
-                                     sketches.take(pa.array(owner[at]))], schema=none.schema))
+                out.append(_rows(classes, sets, klass, names, segments[at], owner[at]))
         return pa.concat_tables(out)
 
-    none = pa.schema([("segment", pa.int64()), ("node", pa.int64()), ("size", pa.int64()), ("sketch", pa.binary())]).empty_table()
+    none = ROWS.empty_table()
     answers = chunks.recurring(by_chunk.applyInArrow(send, chunks.PACKED))
-    shared = by_chunk.cogroup(answers.groupBy("chunk")).applyInArrow(rows, "segment long, node long, size long, sketch binary")
-    percent = classes.percent
+    shared = by_chunk.cogroup(answers.groupBy("chunk")).applyInArrow(rows, ROW_TYPES)
+    found = _compared(shared, classes).checkpoint()
+    edges, choice = found.where("class is null"), 0
+    while not (large := found.where("class is not null")).isEmpty():
+        choice += 1
+        found = _compared(_split(texts, named, large, classes, shingle, choice), classes).checkpoint()
+        edges = edges.union(found.where("class is null"))
+    return edges.select("a", "b")
+
+
+def _rows(classes: SizeClasses, sets: Sets, klass: np.ndarray, names: np.ndarray, segments: np.ndarray, owner: np.ndarray) -> pa.Table:
+    """One row for each segment of the sets ``owner``."""
+    sketches = pa.array(classes.sketches(sets, klass), pa.binary())
+    return pa.table([pa.array(segments.view(np.int64)), pa.array(names[owner]), pa.array(sets.sizes[owner]),
+                     pa.array(klass[owner].astype(np.int32)), sketches.take(pa.array(owner))], schema=ROWS)
+
+
+def _split(texts: DataFrame, named: DataFrame, large: DataFrame, classes: SizeClasses, shingle: int, choice: int) -> DataFrame:
+    """Rows of the sets in large buckets ``(a, b, class)``: segment, set and size
+    class. Their new segments count within the bucket only."""
+    buckets = large.groupBy(F.col("b").alias("node")).agg(F.collect_set(F.struct(F.col("a").alias("segment"), "class")).alias("buckets"))
+    chosen = named.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(buckets, "node")
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        splitter = WordSplitter(lower=True)
+        for batch in batches:
+            for first, last, sets in _sets(batch, splitter, shingle):
+                names = sets.names()
+                within = batch.column("buckets").slice(first, last - first).to_pylist()
+                # Of texts with one doc_id, only that of the set counts.
+                meant = names == batch.column("node").slice(first, last - first).to_numpy()
+                for klass, segments, owner in classes.segments(sets, choice):
+                    bounds = np.searchsorted(owner, np.arange(len(names) + 1))
+                    keys, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+                    for row in np.flatnonzero(meant).tolist():
+                        own = slice(bounds[row], bounds[row + 1])
+                        for x in within[row]:
+                            if x["class"] == klass[row]:
+                                keys.append(mix64(segments[own] ^ np.int64(x["segment"]).view(np.uint64)))
+                                at.append(owner[own])
+                    new, at = np.concatenate(keys), np.concatenate(at)
+                    for i in range(0, len(new), 50_000):
+                        yield from _rows(classes, sets, klass, names, new[i:i + 50_000], at[i:i + 50_000]).to_batches()
+
+    return texts.join(broadcast_if_bounded(chosen), "doc_id").select("text", "node", "buckets").mapInArrow(rows, ROW_TYPES)
+
+
+def _compared(rows: DataFrame, classes: SizeClasses) -> DataFrame:
+    """Edges ``(a, b)`` between sets with a common segment. Rows with a ``class``
+    are sets ``b`` of a large bucket ``a`` that other segments must split."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-        whole = None  # the segment of a large bucket that goes on
+        pivots = None  # of a large bucket that goes on
         for batch in batches:
-            held.append(batch)
-            table = pa.Table.from_batches(held)
-            segment = chunks.column(table, "segment").to_numpy()
-            if not len(segment):
-                continue
-            last = int(np.searchsorted(segment, segment[-1]))
-            large = len(segment) - last > BUCKET_SETS or segment[-1] == whole
-            if large:  # keep one set, which ties the rest of the bucket to these
-                yield _similar(table, percent, whole if whole is not None else segment[-1], segment[-1])
-                last, whole = len(segment) - 1, segment[-1]
-            elif last:
-                yield _similar(table.slice(0, last), percent, whole)
-                whole = None
-            held = table.slice(last).to_batches()
+            table = pa.Table.from_batches([*held, batch])
+            if pivots is not None:
+                n = int(np.searchsorted(chunks.column(table, "segment").to_numpy(), pivots["segment"][0].as_py(), side="right"))
+                yield _around(pivots, table.slice(0, n), classes)
+                table = table.slice(n)
+            if len(table):
+                segment, pivots = chunks.column(table, "segment").to_numpy(), None
+                last = int(np.searchsorted(segment, segment[-1]))
+                yield from buckets(table.slice(0, last))
+                table = table.slice(last)
+            if len(table) > BUCKET_SETS:
+                pivots = table.slice(0, PIVOTS)
+                yield _around(pivots, table, classes)
+                table = table.slice(len(table))
+            held = table.to_batches()
         if held:
-            yield _similar(pa.Table.from_batches(held), percent, whole)
+            yield from buckets(pa.Table.from_batches(held))
+
+    def buckets(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        first = runs(chunks.column(table, "segment").to_numpy())
+        count = np.diff(np.append(first, len(table)))
+        for start, n in zip(first[count > BUCKET_SETS].tolist(), count[count > BUCKET_SETS].tolist()):
+            yield _around(table.slice(start, min(n, PIVOTS)), table.slice(start, n), classes)
+        yield _similar(table.filter(pa.array(np.repeat(count <= BUCKET_SETS, count))), classes.percent)
+
+    return rows.repartition("segment").sortWithinPartitions("segment").mapInArrow(compare, "a long, b long, class int")
+
+
+def _found(a: list | np.ndarray, b: list | np.ndarray, klass: int | None = None) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array([klass] * len(a), pa.int32())], ["a", "b", "class"])
+
+
+def _around(pivots: pa.Table, bucket: pa.Table, classes: SizeClasses) -> pa.RecordBatch:
+    """Edges from the pivots to sets of their bucket, and the sets left to split.
 
-    return shared.repartition("segment").sortWithinPartitions("segment").mapInArrow(compare, "a long, b long")
+    A set that differs from a pivot by no more than linked sets can is done: all
+    sets linked with it differ from the pivot by at most twice as much, and those
+    have an edge to the pivot."""
+    if not len(bucket):
+        return _found([], [])
+    bits, own = (np.frombuffer(b"".join(t["sketch"].to_pylist()), "<u8").reshape(len(t), -1) for t in (bucket, pivots))
+    node, klass = chunks.column(bucket, "node").to_numpy(), pivots["class"][0].as_py()
+    limit, left, a, b = classes.differ[klass], np.ones(len(bucket), bool), [], []
+    for pivot, name in zip(own, pivots["node"].to_pylist()):
+        differ = np.bitwise_count(bits ^ pivot).sum(axis=1, dtype=np.int64)
+        near = node[differ <= 2 * limit]
+        a.append(np.full(len(near), name))
+        b.append(near)
+        left &= differ > limit
+    edges, rest = _found(np.concatenate(a), np.concatenate(b)), node[left]
+    more = _found(np.full(len(rest), bucket["segment"][0].as_py()), rest, klass)
+    return pa.Table.from_batches([edges, more]).combine_chunks().to_batches()[0]
 
 
 def _fresh(names: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -226,25 +326,18 @@ class Forest:
         return a != b
 
 
-def _similar(table: pa.Table, percent: int, *whole: int | None) -> pa.RecordBatch:
-    """Edges between sets of one segment whose sketches allow a link. Buckets
-    beyond ``BUCKET_SETS``, and those of the segments ``whole``, are joined as a
-    whole."""
+def _similar(table: pa.Table, percent: int) -> pa.RecordBatch:
+    """Edges between sets of one segment whose sketches allow a link."""
     segment, size = chunks.column(table, "segment").to_numpy(), chunks.column(table, "size").to_numpy()
     node, sketch = chunks.column(table, "node").to_numpy(), chunks.column(table, "sketch")
     edges = []
     names, local = np.unique(node, return_inverse=True)
     forest = Forest(len(names))
     first = runs(segment)
-    count = np.diff(np.append(first, len(segment)))
-    large = (count > BUCKET_SETS) | np.isin(segment[first], [x for x in whole if x is not None])
-    for start, n in zip(first[large], count[large]):
-        edges += [(int(node[start]), int(x)) for x in np.unique(node[start:start + n])]
-    bucket = np.repeat(np.arange(len(first)), count)
-    small = np.flatnonzero(~large[bucket]) if len(bucket) else np.zeros(0, np.int64)
-    widths = np.diff(np.frombuffer(sketch.buffers()[1], np.int32)[sketch.offset:sketch.offset + len(sketch) + 1]) // 8 if len(sketch) else small
-    for width in np.unique(widths[small]):
-        rows = small[widths[small] == width]
+    bucket = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(segment))))
+    widths = np.diff(np.frombuffer(sketch.buffers()[1], np.int32)[sketch.offset:sketch.offset + len(sketch) + 1]) // 8 if len(sketch) else bucket
+    for width in np.unique(widths):
+        rows = np.flatnonzero(widths == width)
         bits = np.frombuffer(b"".join(sketch.take(pa.array(rows)).to_pylist()), "<u8").reshape(len(rows), -1)
         own, sizes, who = bucket[rows], size[rows], local[rows]
         at, step = np.arange(len(rows) - 1), 1
@@ -258,7 +351,7 @@ def _similar(table: pa.Table, percent: int, *whole: int | None) -> pa.RecordBatc
                 near = some[differ * (100 + percent) <= (sizes[some] + sizes[some + step]) * (100 - percent)]
                 edges += [(int(names[a]), int(names[b])) for a, b in zip(who[near].tolist(), who[near + step].tolist()) if forest.join(a, b)]
             step += 1
-    return pa.RecordBatch.from_arrays([pa.array([e[0] for e in edges], pa.int64()), pa.array([e[1] for e in edges], pa.int64())], ["a", "b"])
+    return _found([e[0] for e in edges], [e[1] for e in edges])
 
 
 def _links(texts: DataFrame, named: DataFrame, candidates: DataFrame, classes: SizeClasses, shingle: int) -> DataFrame:

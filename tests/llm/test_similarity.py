@@ -57,6 +57,20 @@ def test_large_buckets_and_blocks(spark, monkeypatch):
     assert got == plain(docs, 3, 80)
 
 
+def test_large_buckets_do_not_join_unlike_texts(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BUCKET_SETS", 4)
+    pick = random.Random(4)
+    # Unrelated texts of like length, all with one line in common.
+    texts = [" ".join(["all of these begin with the same line", *(str(pick.randrange(10 ** 9)) for _ in range(pick.randrange(50, 60)))]) for _ in range(400)]
+    texts += [texts[0] + " end", texts[7] + " end"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    joined = []
+    monkeypatch.setattr(similarity, "_links", lambda texts, named, candidates, *rest: joined.append(candidates) or candidates)
+    got = {r.doc_id: r.component_id for r in similarity.similar_groups(df, 5, 80).collect()}
+    assert joined[0].where("a != b").distinct().count() == 2
+    assert got == {i: i for i in range(400)} | {400: 0, 401: 7}
+
+
 def test_no_documents(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert similarity.one_of_each_group(none).collect() == []
