@@ -4,11 +4,13 @@ E-mail and IP addresses, card and phone numbers are found by their form. A term
 can disclose such a value without showing it: if the corpus uses the term nearly
 only next to that value, the term identifies it. Disclosure is the pointwise
 mutual information of term and value over documents, as a share of the value's
-own information. It is 1 if every document with the term has the value beside it.
+own information. It nears 1 if every document with the term holds the value too.
 Terms of at least ``DISCLOSURE`` are removed from documents that hold the value.
 
-Copies of one passage are one piece of evidence: term and value must meet in
-``LEAST_CONTEXTS`` passages whose surrounding words differ.
+One meeting is no evidence, as every document has words that are used nowhere
+else; it is taken off the count, which weighs the less the more often the two
+meet. Copies of one passage, told by the words around the value, are one piece of
+evidence. So nothing but the value itself is removed if one passage alone has it.
 """
 
 from __future__ import annotations
@@ -28,8 +30,7 @@ from isotherm.session import ensure_checkpoint_dir
 from isotherm.sources.tables import table_path
 
 DISCLOSURE = 0.8
-LEAST_CONTEXTS = 3
-# Words on either side of a value that count as used with it.
+# Words on either side of a value that tell its passage from others.
 NEAR_WORDS = 5
 NEAR_CHARS = 200
 KINDS = ["email", "ip", "card", "phone", "term"]
@@ -42,7 +43,7 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 TERM = re.compile(r"[^\W\d_]{3,}")
 
 SPANS = ArrayType(StructType().add("kind", "string").add("start", "integer").add("end", "integer"))
-MENTIONS = ArrayType(StructType().add("value", "string").add("context", "string").add("terms", ArrayType(StringType())))
+MENTIONS = ArrayType(StructType().add("value", "string").add("context", "string"))
 
 
 def _luhn(digits: str) -> bool:
@@ -80,7 +81,7 @@ def _candidates(texts: pa.Array) -> np.ndarray:
 @F.arrow_udf(MENTIONS)
 def _mentions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Each value with the words around it."""
-    kind = pa.list_(pa.struct([("value", pa.string()), ("context", pa.string()), ("terms", pa.list_(pa.string()))]))
+    kind = pa.list_(pa.struct([("value", pa.string()), ("context", pa.string())]))
     for texts in batches:
         out: list[list] = [[] for _ in range(len(texts))]
         for row in _candidates(texts).tolist():
@@ -88,11 +89,24 @@ def _mentions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for _, start, end in find_values(text):
                 before = TERM.findall(text[max(0, start - NEAR_CHARS):start].lower())[-NEAR_WORDS:]
                 after = TERM.findall(text[end:end + NEAR_CHARS].lower())[:NEAR_WORDS]
-                out[row].append({"value": text[start:end], "context": " ".join([*before, "|", *after]),
-                                 "terms": sorted({*before, *after})})
+                out[row].append({"value": text[start:end], "context": " ".join([*before, "|", *after])})
         yield pa.array(out, kind)
 
 
+@F.arrow_udf(ArrayType(StringType()))
+def _terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The different terms of each text outside its values."""
+    for texts in batches:
+        out = []
+        for text in texts.to_pylist():
+            at, parts = 0, []
+            for _, start, end in find_values(text):
+                parts.append(text[at:max(start, at)])
+                at = max(end, at)
+            out.append(sorted(set(TERM.findall(" ".join([*parts, text[at:]]).lower()))))
+        yield pa.array(out, pa.list_(pa.string()))
+
+
 @F.arrow_udf(SPANS)
 def _spans(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """The values in each text, and the places of its disclosing terms."""
@@ -109,23 +123,30 @@ def _spans(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         yield pa.array(out, kind)
 
 
-def disclosing_terms(documents: DataFrame, disclosure: float = DISCLOSURE,
-                     least_contexts: int = LEAST_CONTEXTS) -> DataFrame:
+def disclosing_terms(documents: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     """``(value, terms)``: for each value, the terms that give it away."""
-    mentions = documents.select(F.monotonically_increasing_id().alias("row"), F.explode(_mentions("text")).alias("m")).select("row", "m.*")
-    # Used twice; about one row for each value found.
-    mentions = mentions.persist()
-    pairs = (mentions.select("row", "value", "context", F.explode("terms").alias("term"))
-             .groupBy("value", "term").agg(F.countDistinct("row").alias("together"), F.countDistinct("context").alias("contexts"))
-             .where(F.col("contexts") >= least_contexts)).persist()
+    rows = documents.select(F.monotonically_increasing_id().alias("row"), "text")
+    # Used three times; about one row for each value found.
+    mentions = (rows.select("row", F.explode(_mentions("text")).alias("m")).select("row", "m.*")
+                .groupBy("row", "value").agg(F.min("context").alias("context")).persist())
+    # A value with one passage has one with every term.
+    values = (mentions.groupBy("value").agg(F.count("*").alias("mentioned"), F.countDistinct("context").alias("contexts"))
+              .where("contexts > 1").select("value", "mentioned"))
+    held = (mentions.join(broadcast_if_bounded(values), "value").groupBy("row")
+            .agg(F.collect_list(F.struct("value", "context")).alias("held")))
+    # Spark would filter all rows by a deterministic list before the join.
+    pairs = (rows.join(broadcast_if_bounded(held), "row").select("held", _terms.asNondeterministic()("text").alias("terms"))
+             .select(F.explode("held").alias("m"), "terms").select("m.*", F.explode("terms").alias("term"))
+             .groupBy("value", "term").agg(F.count("*").alias("together"), F.countDistinct("context").alias("contexts"))
+             .where("contexts > 1")).persist()
     terms = pairs.select("term").distinct()
     if terms.isEmpty():
         return pairs.select("value", F.array("term").alias("terms"))
     uses = (documents.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{3,})")))).alias("term"))
             .join(broadcast_if_bounded(terms), "term", "left_semi").groupBy("term").agg(F.count("*").alias("uses")))
-    values = mentions.groupBy("value").agg(F.countDistinct("row").alias("mentioned"))
     total = F.lit(float(max(documents.count(), 2)))
-    share = F.log(F.col("together") * total / (F.col("uses") * F.col("mentioned"))) / F.log(total / F.col("mentioned"))
+    evidence = F.col("together") * (1 - 1 / F.col("contexts"))
+    share = F.log(evidence * total / (F.col("uses") * F.col("mentioned"))) / F.log(total / F.col("mentioned"))
     return (pairs.join(uses, "term").join(values, "value").where(F.col("mentioned") < total).where(share >= disclosure)
             .groupBy("value").agg(F.collect_set("term").alias("terms")))
 

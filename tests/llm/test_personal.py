@@ -43,6 +43,18 @@ def test_terms_that_disclose_a_value_are_removed(spark):
     assert personal.remove_personal_data(none).collect() == []
 
 
+def test_two_documents_disclose_a_name_far_from_the_value(spark):
+    # Made-up people and addresses.
+    far = " and then some more of the day" * 4
+    docs = [(0, f"Falconer came first{far} as ada@example.org said"), (1, f"they met the falconer{far} but ada@example.org left"),
+            (2, f"hermit{far} bob@example.org slept, bob@example.org woke")]
+    docs += [(i, f"they came first but met some more of the day{far} as said and left") for i in range(3, 200)]
+    rows = {r.doc_id: r.text for r in personal.remove_personal_data(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert rows[0] == f"[TERM] came first{far} as [EMAIL] said"
+    assert rows[1] == f"they met the [TERM]{far} but [EMAIL] left"
+    assert rows[2] == f"hermit{far} [EMAIL] slept, [EMAIL] woke" and rows[3] == docs[3][1]
+
+
 def test_counts_and_places_per_document(spark, sf0001):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
     rows = personal.personal_data(spark, sf0001).collect()
