@@ -3,10 +3,14 @@
 Inner products become distances by one extra coordinate that gives all stored
 vectors the same length. Gaussian projections cut into cells of equal width hash
 near vectors into the same or neighbouring buckets. For each query the chance
-that a neighbour lies in a bucket follows from the query's place in its own
-cells; buckets are visited in that order until the chances add up to ``success``
-in every table. Candidates of all tables are merged and ranked by their exact
-inner product.
+that a neighbour lies in a bucket follows from the query's place in its own cells
+and from how far its neighbours are, which a sample of the vectors tells; buckets
+are visited in that order until the chances add up to ``success`` in every table.
+
+Vectors that lie close together, such as copies, are missed or found together, so
+chances alone do not do. Visits go on until that share of the query's neighbours
+in the sample is found as well, and as many vectors as are asked for. Candidates of
+all tables are merged and ranked by their exact inner product.
 
 How many buckets that takes depends on the data: the nearer the neighbours are
 compared with other vectors, the fewer. Nothing caps it.
@@ -29,7 +33,7 @@ from isotherm.sources.tables import table_path
 
 TABLES, PROJECTIONS, WIDTH, SUCCESS = 2, 3, 0.8, 0.8
 QUERY_BLOCK = 16_384
-# Vectors from which the distance of neighbours is estimated.
+# Vectors that tell where a query's neighbours are.
 SAMPLE_VECTORS = 2000
 BATCH_VECTORS = 2048
 
@@ -37,13 +41,14 @@ BATCH_VECTORS = 2048
 class ProbeTables:
     """Bucket numbers of vectors, and which buckets each query visits.
 
-    ``length`` is the largest length of a stored vector; all are scaled by it."""
+    ``length`` is the largest length of a stored vector; all are scaled by it.
+    ``sample`` holds some of the stored vectors, and ``ids`` theirs."""
 
-    def __init__(self, size: int, length: float, near: float, success: float = SUCCESS, seed: int = 3):
-        self.success = success
+    def __init__(self, sample: np.ndarray, ids: np.ndarray, length: float, count: int, success: float = SUCCESS, seed: int = 3):
+        self.success, self.count = success, count
         draw = np.random.default_rng(seed)
-        self.length, self.near = length, near
-        self.lines = draw.normal(size=(TABLES, size + 1, PROJECTIONS))
+        self.length, self.sample, self.ids = length, sample, ids
+        self.lines = draw.normal(size=(TABLES, sample.shape[1] + 1, PROJECTIONS))
         self.shift = draw.random((TABLES, PROJECTIONS))
         # Projections of vectors of length 1 leave +-4.5 in one case of 100,000;
         # the outermost cells take those in.
@@ -58,20 +63,34 @@ class ProbeTables:
         cell = np.clip(np.floor(self._places(table, vectors / self.length, True)), -self.reach, self.reach).astype(np.int64)
         return (cell + self.reach) @ self.cells ** np.arange(PROJECTIONS)
 
-    def visits(self, table: int, queries: np.ndarray) -> np.ndarray:
+    def visits(self, table: int, queries: np.ndarray, query_ids: np.ndarray) -> np.ndarray:
         """One row per query, one column per bucket."""
         unit = queries / np.linalg.norm(queries, axis=1, keepdims=True)
+        scores = unit @ (self.sample / self.length).T
+        own = query_ids[:, None] == self.ids
+        scores[own] = -1
+        count = min(self.count, len(self.sample))
+        nearest = np.argpartition(-scores, count - 1, axis=1)[:, :count]
+        far = np.take_along_axis(scores, nearest, axis=1).min(axis=1)
+        near = np.sqrt(np.maximum(2 - 2 * far, 0.01))[:, None, None]
         at = self._places(table, unit, False)
         edges = np.arange(-self.reach, self.reach + 2, dtype=float)
         edges[0], edges[-1] = -np.inf, np.inf
-        below = _normal((edges - at[:, :, None]) * (WIDTH / self.near))
+        below = _normal((edges - at[:, :, None]) * (WIDTH / near))
         chance = np.diff(below, axis=2)
         joint = chance[:, 0]
         for k in range(1, PROJECTIONS):
             joint = (chance[:, k][:, :, None] * joint[:, None, :]).reshape(len(queries), -1)
         order = np.argsort(-joint, axis=1)
-        ranked = np.take_along_axis(joint, order, axis=1)
-        needed = np.cumsum(ranked, axis=1) - ranked < self.success
+        bucket, rows = self.buckets(table, self.sample), np.arange(len(queries))[:, None]
+        close, others = np.zeros(joint.shape), np.tile(np.bincount(bucket, minlength=joint.shape[1]), (len(queries), 1))
+        np.add.at(close, (rows, bucket[nearest]), 1 / count)
+        query, same = np.nonzero(own)
+        np.subtract.at(others, (query, bucket[same]), 1)
+        needed = np.zeros(joint.shape, bool)
+        for found, enough in ((joint, self.success), (close, self.success), (others, self.count)):
+            ranked = np.take_along_axis(found, order, axis=1)
+            needed |= np.cumsum(ranked, axis=1) - ranked < enough
         out = np.zeros(joint.shape, bool)
         np.put_along_axis(out, order, needed, axis=1)
         return out
@@ -120,11 +139,11 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 20, id_column: st
     if most is None:
         return none
     rows = rows.where(F.size("v") == most.n)
-    sample = np.array([r.v for r in rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_VECTORS).select("v").collect()])
+    sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_VECTORS).select("id", "v").collect()
     # A table no larger than the sample is searched whole, so that queries with
     # fewer than ``count`` candidates find them all.
     success = SUCCESS if most.rows > SAMPLE_VECTORS else 2.0
-    tables = ProbeTables(most.n, most.length, _near(sample, most.length, count), success)
+    tables = ProbeTables(np.array([r.v for r in sample]), np.array([r.id for r in sample]), most.length, count, success)
     queries = rows.where("is_query")
     blocks = max(1, -(-queries.count() // QUERY_BLOCK))
     found = None
@@ -137,15 +156,6 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 20, id_column: st
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def _near(sample: np.ndarray, length: float, count: int) -> float:
-    """The scaled distance within which half of the sample has ``count`` others."""
-    unit, own = sample / np.linalg.norm(sample, axis=1, keepdims=True), np.arange(len(sample))
-    scores = unit @ (sample / length).T
-    scores[own, own] = -1
-    score = np.partition(scores, -min(count, len(sample)), axis=1)[:, -min(count, len(sample))]
-    return float(np.sqrt(max(2 - 2 * np.median(score), 0.01)))
-
-
 def _search(rows: DataFrame, query_ids: np.ndarray, queries: np.ndarray, tables: ProbeTables, count: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         visits = None
@@ -153,7 +163,7 @@ def _search(rows: DataFrame, query_ids: np.ndarray, queries: np.ndarray, tables:
             if not len(query_ids) or not batch.num_rows:
                 continue
             if visits is None:
-                visits = [np.concatenate([tables.visits(t, queries[i:i + 256]) for i in range(0, len(queries), 256)]) for t in range(TABLES)]
+                visits = [np.concatenate([tables.visits(t, queries[i:i + 256], query_ids[i:i + 256]) for i in range(0, len(queries), 256)]) for t in range(TABLES)]
             for first in range(0, batch.num_rows, BATCH_VECTORS):
                 part = batch.slice(first, BATCH_VECTORS)
                 ids = part.column("id").to_numpy()

@@ -1,6 +1,7 @@
 """Nearest vectors against brute force."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from isotherm.llm import neighbours
@@ -34,13 +35,37 @@ def test_recall_and_exact_scores(spark, sf0001):
 def test_probing_finds_most_neighbours():
     draw = np.random.default_rng(8)
     x = draw.normal(size=(6000, 24))
-    tables = neighbours.ProbeTables(24, float(np.linalg.norm(x, axis=1).max()),
-                                    neighbours._near(x[:2000], float(np.linalg.norm(x, axis=1).max()), 20))
-    seen = np.logical_or.reduce([tables.visits(t, x[:100])[:, tables.buckets(t, x)] for t in range(neighbours.TABLES)])
+    tables = neighbours.ProbeTables(x[:2000], np.arange(2000), float(np.linalg.norm(x, axis=1).max()), 20)
+    seen = np.logical_or.reduce([tables.visits(t, x[:100], np.arange(100))[:, tables.buckets(t, x)] for t in range(neighbours.TABLES)])
     true = np.argsort(-(x[:100] @ x.T), axis=1)[:, :21]
     assert np.take_along_axis(seen, true, 1).mean() >= 0.9 and seen.mean() < 0.95
 
 
+def skewed_vectors(kind):
+    draw = np.random.default_rng(5)
+    x = draw.normal(size=(5000, 64))
+    if kind == "copies":
+        x[:1650], x[1650:2150], x[2150:2650] = x[0], x[1650], x[2150]
+        return x[draw.permutation(len(x))]
+    x[7] *= 50
+    return x
+
+
+@pytest.mark.parametrize("kind", ["copies", "one long vector"])
+def test_recall_on_skewed_tables(spark, kind):
+    x = skewed_vectors(kind)
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(df, F.col("vec_id") % 50 == 0).toPandas().groupby("query_id")["score"]
+    recall = []
+    for query in range(0, len(x), 50):
+        scores = x @ x[query]
+        scores[query] = -np.inf
+        own = found.get_group(query)
+        assert len(own) == 20
+        recall.append((own >= np.sort(scores)[-20] - 1e-9).mean())
+    assert np.mean(recall) >= 0.9 and min(recall) >= 0.5
+
+
 def test_few_or_no_vectors(spark):
     some = spark.createDataFrame([(0, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [-1.0, 0.0])], "vec_id long, embedding array<float>")
     rows = neighbours.nearest(some, F.col("vec_id") == 0).orderBy("rank").collect()
