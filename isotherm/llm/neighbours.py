@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from isotherm.session import ensure_checkpoint_dir
 from isotherm.sources.tables import table_path
 
 TABLES, PROJECTIONS, WIDTH, SUCCESS = 2, 3, 0.8, 0.8
@@ -146,14 +147,18 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 20, id_column: st
     tables = ProbeTables(np.array([r.v for r in sample]), np.array([r.id for r in sample]), most.length, count, success)
     queries = rows.where("is_query")
     blocks = max(1, -(-queries.count() // QUERY_BLOCK))
+    if blocks > 1:
+        ensure_checkpoint_dir(vectors.sparkSession)
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     found = None
     for number in range(blocks):
         block = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == number).select("id", "v").collect()
         part = _search(rows, np.array([r.id for r in block], np.int64), np.array([r.v for r in block]).reshape(-1, most.n), tables, count)
+        part = part.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
+        if blocks > 1:  # finished now, so that the driver holds the queries of one block
+            part = part.checkpoint()
         found = part if found is None else found.union(part)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    return found
 
 
 def _search(rows: DataFrame, query_ids: np.ndarray, queries: np.ndarray, tables: ProbeTables, count: int) -> DataFrame:

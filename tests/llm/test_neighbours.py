@@ -66,6 +66,15 @@ def test_recall_on_skewed_tables(spark, kind):
     assert np.mean(recall) >= 0.9 and min(recall) >= 0.5
 
 
+def test_blocks_of_queries_are_not_kept(spark, sf0001, monkeypatch):
+    df = spark.read.parquet(f"{sf0001}/embeddings.parquet")
+    whole = neighbours.nearest(df, F.col("vec_id") % 20 == 0)
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK", 10)
+    blocks = neighbours.nearest(df, F.col("vec_id") % 20 == 0)
+    assert "MapInArrow" not in blocks._jdf.queryExecution().toString()
+    assert sorted(blocks.collect()) == sorted(whole.collect())
+
+
 def test_few_or_no_vectors(spark):
     some = spark.createDataFrame([(0, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [-1.0, 0.0])], "vec_id long, embedding array<float>")
     rows = neighbours.nearest(some, F.col("vec_id") == 0).orderBy("rank").collect()
