@@ -21,7 +21,7 @@ NAN_TEXT_PATTERN = r"^ *nan *\z"
 
 # Coordinates as delivered: degrees with decimals and a hemisphere letter
 # (S and W mark negative values).
-COORDINATE_PATTERN = r"^([0-9]+\.[0-9]+)([A-Za-z])$"
+COORDINATE_PATTERN = r"^([0-9]+\.[0-9]+)([A-Za-z])\z"
 
 
 def col_of(c: str | Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.columns import split_fields as split_fields_col
 from isotherm.operators import compare, series
+from isotherm.operators.joins import broadcast_if_bounded
 from isotherm.sources import tables
 
 
@@ -17,7 +18,7 @@ def drop_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     header), wherever it repeats; compared exactly as delivered."""
     lines = tables.landing_lines(spark, data_dir).select("file_name", "line_no", "line")
     headers = lines.where(F.col("line_no") == 1).select("file_name", F.col("line").alias("header"))
-    return lines.join(headers, "file_name", "left").where(
+    return lines.join(broadcast_if_bounded(headers), "file_name", "left").where(
         ~F.col("line").eqNullSafe(F.col("header"))).select("file_name", "line_no", "line")
 
 

@@ -15,11 +15,14 @@ or string function, linear in the line length.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.columns import (col_of, is_measure_text, parse_date_text,
                                         parse_measure_text)
+from isotherm.operators.joins import broadcast_if_bounded
 from isotherm.schemas import GLOBAL_MEASURES
 
 # Stand-in for a protected comma while splitting; a Unicode noncharacter.
@@ -49,13 +52,13 @@ def clean_line(line: str | Column, all_trailing_cr: bool = False) -> Column:
     return F.regexp_replace(F.regexp_replace(col_of(line), cr, ""), r"\A" + BYTE_ORDER_MARK, "")
 
 
-def split_quoted(text: str | Column) -> Column:
-    """Split on commas outside double quotes; the quotes are removed."""
+def split_quoted(text: str | Column, sep: str = ",") -> Column:
+    """Split on separators outside double quotes; the quotes are removed."""
     pieces = F.split(col_of(text), '"', -1)
     protected = F.transform(
-        pieces, lambda s, i: F.when(i % 2 == 1, F.regexp_replace(s, ",", COMMA_PLACEHOLDER)).otherwise(s))
-    fields = F.split(F.array_join(protected, ""), ",", -1)
-    return F.transform(fields, lambda f: F.regexp_replace(f, COMMA_PLACEHOLDER, ","))
+        pieces, lambda s, i: F.when(i % 2 == 1, F.replace(s, F.lit(sep), F.lit(COMMA_PLACEHOLDER))).otherwise(s))
+    fields = F.split(F.array_join(protected, ""), re.escape(sep), -1)
+    return F.transform(fields, lambda f: F.replace(f, F.lit(COMMA_PLACEHOLDER), F.lit(sep)))
 
 
 def split_plain(text: str | Column) -> Column:
@@ -70,8 +73,8 @@ def prepared_lines(lines: DataFrame, all_trailing_cr: bool = False) -> DataFrame
     When the input already carries each file's ``first_line`` (files read
     whole, as ``read_text_files`` and the file stream do), it is used
     directly. Otherwise the first lines form a one-row-per-file table joined
-    back on file_name; adaptive execution broadcasts it, so a very large file
-    is never gathered into one task.
+    back on file_name. It is broadcast after a size check, so the delivered text
+    stays where it is.
     """
     cleaned = lines.withColumn("text", clean_line("line", all_trailing_cr)).withColumn(
         "kind", file_kind("file_name"))
@@ -79,7 +82,7 @@ def prepared_lines(lines: DataFrame, all_trailing_cr: bool = False) -> DataFrame
         joined = cleaned.withColumn("first_text", clean_line("first_line", all_trailing_cr)).drop("first_line")
     else:
         first = cleaned.where(F.col("line_no") == 1).select("file_name", F.col("text").alias("first_text"))
-        joined = cleaned.join(first, "file_name", "left")
+        joined = cleaned.join(broadcast_if_bounded(first), "file_name", "left")
     skip = (F.col("text") == "") | F.col("text").eqNullSafe(F.col("first_text"))
     return joined.withColumn("skip", skip).drop("first_text")
 
@@ -228,6 +231,5 @@ def stream_text_files(spark: SparkSession, root: str, glob: str, max_files_per_t
 
 def _escape_root(root: str) -> str:
     """The root's path without scheme or authority, escaped for a regex."""
-    import re
     from urllib.parse import urlparse
     return re.escape(urlparse(root).path.rstrip("/"))

@@ -89,3 +89,18 @@ def check_against_sql(df, sql, data_dir, ordered=False, digits=9):
     expected = duck_rows(sql, data_dir)
     assert_same_rows(actual, expected, ordered=ordered, digits=digits)
     return actual
+
+
+def assert_close_rows(actual, expected, tolerance=1e-9):
+    """Same rows, decimals within a tolerance. Columns that aren't decimals must
+    tell the rows apart, or repeated ones be equal."""
+    def key(row):
+        return tuple(repr(v) for v in row if not isinstance(v, float)), tuple(
+            round(v, 6) for v in row if isinstance(v, float))
+
+    actual, expected = (sorted((tuple(r) for r in rows), key=key) for rows in (actual, expected))
+    assert len(actual) == len(expected)
+    for a, e in zip(actual, expected):
+        assert len(a) == len(e)
+        for x, y in zip(a, e):
+            assert x == y or (isinstance(x, float) and isinstance(y, float) and math.isclose(x, y, rel_tol=tolerance, abs_tol=tolerance)), (a, e)

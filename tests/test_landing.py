@@ -226,6 +226,35 @@ def test_landing_jobs_match_sql(spark, request, folder):
     check_against_sql(la.landing_country_matching(spark, data_dir), la.LANDING_COUNTRY_MATCHING_SQL, data_dir)
     check_against_sql(la.landing_merge_into_panel(spark, data_dir), la.LANDING_MERGE_INTO_PANEL_SQL, data_dir)
     check_against_sql(la.delivery_lag_by_country(spark, data_dir), la.DELIVERY_LAG_BY_COUNTRY_SQL, data_dir)
+    check_against_sql(la.delivery_change_report(spark, data_dir), la.DELIVERY_CHANGE_REPORT_SQL, data_dir)
     check_against_sql(la.landing_append_idempotent(spark, data_dir), la.LANDING_APPEND_IDEMPOTENT_SQL, data_dir)
     check_against_sql(la.largest_deviation_from_lines(la.tables.landing_lines(spark, data_dir)),
                       la.LARGEST_DEVIATION_FROM_LINES_SQL, data_dir)
+
+
+def test_change_report_adds_up_and_is_empty_after_the_merge(spark, sf001):
+    from pyspark.sql import functions as F
+    from isotherm.sources import landing as lines, tables
+    kinds = ["new_months", "filled_months", "cleared_months", "changed_months", "unchanged_months"]
+    before = la.delivery_change_report(spark, sf001).collect()
+    assert before and all(sum(r[k] for k in kinds) == r.months for r in before)
+    merged = la.landing_merge_into_panel(spark, sf001).withColumn("loaded_at", F.current_timestamp())
+    readings = lines.parse_country_lines(tables.landing_lines(spark, sf001)).where("valid")
+    after = la.classified_changes(la.reading_versions(merged, readings)).collect()
+    assert len(after) == len(before) and all(r.unchanged_months == r.months and r.max_change is None for r in after)
+
+
+def test_change_report_classes(spark):
+    """Made-up versions, one month for each class."""
+    from datetime import date, datetime
+    nan = float("nan")
+    months = [(None, 1.0), (nan, 1.0), (1.0, None), (1.0, 3.5), (None, nan), (2.0, 2.0)]
+    rows = []
+    for i, (old, new) in enumerate(months):
+        if i:
+            rows.append(("A", date(2000, i + 1, 1), 0, datetime(2001, 1, 1), None, None, old, old, None))
+        rows.append(("A", date(2000, i + 1, 1), 1, datetime(2000, 1, 1), "f", 2, None, new, None))
+    schema = ("country string, dt date, priority int, ts timestamp, name string, line_no long, value double, "
+              "avg_temp double, avg_temp_uncertainty double")
+    assert [tuple(r) for r in la.classified_changes(spark.createDataFrame(rows, schema)).collect()] == [
+        ("A", 6, 1, 1, 1, 1, 2, 2.5)]

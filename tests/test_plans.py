@@ -6,12 +6,12 @@ import inspect
 
 import pytest
 
-from isotherm.plans import basics, charts, climate, deviation, files, landing, models, quality, spatial
+from isotherm.plans import basics, charts, climate, deviation, files, grids, landing, models, quality, spatial, stations
 
-MODULES = [basics, charts, climate, deviation, files, landing, models, quality, spatial]
+MODULES = [basics, charts, climate, deviation, files, grids, landing, models, quality, spatial, stations]
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsIn",
                 "PythonUDF")
-USER_FUNCTION_JOBS = {"apply_row_function", "reduce_by_key_function", "climate_zone_clusters"}
+USER_FUNCTION_JOBS = {"apply_row_function", "reduce_by_key_function", "climate_zone_clusters", "leading_temperature_pattern"}
 
 
 def _jobs():
@@ -53,3 +53,16 @@ def test_flagship_reads_only_needed_columns(spark, sf0001):
     assert "ReadSchema: struct<dt:date,avg_temp:double>" in plan
     assert "ReadSchema: struct<dt:date,land_avg_temp:double>" in plan
     assert "partial_avg" in plan
+
+
+def test_delivered_text_stays_where_it_is(spark, sf0001):
+    """Only the files' first lines travel to find repeated headers."""
+    from isotherm.plans import steps
+    from isotherm.sources import landing as lines, tables
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for df in (lines.parse_country_lines(tables.landing_lines(spark, sf0001)), steps.drop_header_rows(spark, sf0001)):
+            plan = _plan(df)
+            assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -49,6 +49,6 @@ def test_deciles_within_rank_bound(spark, request, folder):
 
 def test_signed_coordinates(spark):
     from isotherm.functions.columns import signed_coordinate
-    df = spark.createDataFrame([("39.69N",), ("51.11S",), ("138.17W",), ("8.5E",), ("12N",), ("x",)], "t string")
+    df = spark.createDataFrame([("39.69N",), ("51.11S",), ("138.17W",), ("8.5E",), ("12N",), ("x",), ("1.5N\n",)], "t string")
     got = [r[0] for r in df.select(signed_coordinate("t")).collect()]
-    assert got == [39.69, -51.11, -138.17, 8.5, None, None]
+    assert got == [39.69, -51.11, -138.17, 8.5, None, None, None]

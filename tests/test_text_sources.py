@@ -97,6 +97,28 @@ def test_text_lines_header_and_quotes(spark, files):
     assert '"Isles' in {r.Country for r in naive.collect()}
 
 
+def test_scan_csv_with_another_delimiter(spark, files, tmp_path):
+    """Made-up lines with a byte-order mark, carriage returns, quotes inside a
+    field, quoted empty fields, short and long rows."""
+    from isotherm.plans.files import scan_csv
+    header = ["dt", "AverageTemperature", "AverageTemperatureUncertainty", "Country"]
+    records = [["1750-01-01", " 1.0", "", " Åland"], ["1750-02-01", " ", '""', '"Isles@ Outer"'], header,
+               ["1750-03-01", "abc", "1", 'Is"@"les'], ["x"], ["1750-04-01", "1", "2", "B", "more"]]
+    tables = []
+    for sep, name in ((",", "comma"), ("|", "bar"), ("\t", "tab")):
+        root = tmp_path / name
+        root.mkdir()
+        lines = [sep.join(r).replace("@", sep) for r in [header, *records]]
+        (root / "a.csv").write_bytes(("\ufeff" + "\r\n".join([*lines, "", ""])).encode())
+        table = scan_csv(spark, str(root), sep=sep)
+        assert table.columns == header
+        tables.append(sorted((tuple(v if v is None else v.replace(sep, "@") for v in r) for r in table.collect()), key=repr))
+        assert scan_csv(spark, str(root), sep=sep, header=False).count() == 7
+    assert tables[0] == tables[1] == tables[2] == sorted([
+        ("1750-01-01", " 1.0", None, " Åland"), ("1750-02-01", " ", None, "Isles@ Outer"),
+        ("1750-03-01", "abc", "1", "Is@les"), ("x", None, None, None), ("1750-04-01", "1", "2", "B")], key=repr)
+
+
 def test_shaping_helpers(spark):
     df = spark.createDataFrame([("a", "1", "x"), ("dt", "v", "w"), ("b", None, "y")], "_c0 string, _c1 string, _c2 string")
     named = text.table_from_schema(df, ["dt", "v", "w"])
