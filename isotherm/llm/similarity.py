@@ -10,13 +10,19 @@ components of the links. The search is exact:
    common. Segments that occur in one set only are dropped before any row is
    made for them.
 3. Sets with a common segment are compared by parity sketches, which never
-   overstate a difference. What passes falls into candidate groups. Where very
-   many sets have a segment in common, they are dealt out again by another
-   choice of segments, in which a linked pair has one in common as well.
-4. Inside a candidate group, similar sets form up to 64 smaller groups. A
+   overstate a difference. What passes falls into candidate groups.
+4. Where very many sets have a segment in common, as texts from one template do,
+   they meet by single shingles instead. Each set sends only as many as it may have
+   for itself in a linked pair, and one more, those of the template last: a linked
+   pair has one of them in common. So texts meet by what sets them apart from their
+   template, unless the template alone makes them similar enough.
+5. Inside a candidate group, similar sets form up to 64 smaller groups. A
    token-group matrix stores, for each shingle, which groups' unions hold it. It
    bounds a set's overlap with all members of a group; only groups that reach
    the bound are opened and their members compared shingle by shingle.
+6. A large candidate group is compared in blocks, each along with some sets of the
+   whole group. That links most near copies. Only sets that stay apart then are
+   compared with all others.
 """
 
 from __future__ import annotations
@@ -29,20 +35,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.llm import chunks
-from isotherm.operators.components import connected_components
 from isotherm.llm.words import Words, WordSplitter, blocks, mix64, runs
+from isotherm.operators.components import connected_components
 from isotherm.operators.joins import broadcast_if_bounded
 from isotherm.session import ensure_checkpoint_dir
 from isotherm.sources.tables import table_path
 
-# Sets sharing one segment that are all compared by sketches; a larger bucket is
-# split by other segments.
+# Sets sharing one segment that are all compared by sketches; those of a larger
+# bucket are dealt out again.
 BUCKET_SETS = 4096
-# Sets of a larger bucket whose neighbours are found before it is split, so that
-# a large group of near copies is not dealt out again and again.
-PIVOTS = 16
-# Sets of a candidate group that one task compares with each other.
-TASK_SETS = 1500
+# Sets of a candidate group, and their shingles, in one block. A task compares two.
+BLOCK_SETS, BLOCK_SHINGLES = 750, 750_000
+# Sets of a large group that are compared with all blocks, about.
+HUBS = 16
 
 ROW_TYPES = "segment long, node long, size long, class int, sketch binary"
 ROWS = pa.schema([("segment", pa.int64()), ("node", pa.int64()), ("size", pa.int64()), ("class", pa.int32()), ("sketch", pa.binary())])
@@ -89,15 +94,17 @@ class SizeClasses:
         empty = self.differ * np.exp(-(percent / 100) ** 2 * (100 + percent) / (2 * (100 - percent))) if percent < 100 else 0 * self.differ
         self.count = self.differ + 1 + (1.4 * empty + 3 * np.sqrt(empty)).astype(np.int64)
 
-    def segments(self, sets: Sets, choice: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def levels(self, sets: Sets) -> np.ndarray:
+        return np.searchsorted(self.edges, np.maximum(sets.sizes, 1), side="right") - 1
+
+    def segments(self, sets: Sets) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For the own and the next class: each set's class, the segments' hashes
-        and the set each belongs to, ascending. Every ``choice`` deals the shingles
-        out differently.
+        and the set each belongs to, ascending.
 
         A set with more filled segments than linked sets can differ in has a
         filled one in common with each of them. Only sets with fewer need their
         empty segments, which are the same for all sets."""
-        level = np.searchsorted(self.edges, np.maximum(sets.sizes, 1), side="right") - 1
+        level = self.levels(sets)
         for more in (0, 1):
             klass = level + more
             count = np.where((sets.sizes > 0) & (self.differ[klass] > 0), self.count[klass], 0)
@@ -105,8 +112,7 @@ class SizeClasses:
             owner = np.repeat(np.arange(len(count)), count)
             used = count[sets.text] > 0
             text, tokens = sets.text[used], sets.tokens[used]
-            drawn = mix64(tokens + np.uint64(choice << 48)) >> np.uint64(32) if choice else tokens >> np.uint64(16)
-            at = base[text] + ((drawn * count[text].astype(np.uint64)) >> np.uint64(32)).astype(np.int64)
+            at = base[text] + (((tokens >> np.uint64(16)) * count[text].astype(np.uint64)) >> np.uint64(32)).astype(np.int64)
             sums, filled = np.zeros(len(owner), np.uint64), np.zeros(len(owner), bool)
             np.add.at(sums, at, mix64(tokens + np.uint64(7)))
             filled[at] = True
@@ -188,11 +194,10 @@ def _candidates(texts: DataFrame, named: DataFrame, classes: SizeClasses, shingl
     answers = chunks.recurring(by_chunk.applyInArrow(send, chunks.PACKED))
     shared = by_chunk.cogroup(answers.groupBy("chunk")).applyInArrow(rows, ROW_TYPES)
     found = _compared(shared, classes).checkpoint()
-    edges, choice = found.where("class is null"), 0
-    while not (large := found.where("class is not null")).isEmpty():
-        choice += 1
-        found = _compared(_split(texts, named, large, classes, shingle, choice), classes).checkpoint()
-        edges = edges.union(found.where("class is null"))
+    edges, crowded = found.where("class is null"), found.where("class is not null")
+    if not crowded.isEmpty():
+        again = _dealt_again(texts, named, crowded, classes, shingle)
+        edges = edges.union(_compared(again, classes, last=True))
     return edges.select("a", "b")
 
 
@@ -203,67 +208,77 @@ def _rows(classes: SizeClasses, sets: Sets, klass: np.ndarray, names: np.ndarray
                      pa.array(klass[owner].astype(np.int32)), sketches.take(pa.array(owner))], schema=ROWS)
 
 
-def _split(texts: DataFrame, named: DataFrame, large: DataFrame, classes: SizeClasses, shingle: int, choice: int) -> DataFrame:
-    """Rows of the sets in large buckets ``(a, b, class)``: segment, set and size
-    class. Their new segments count within the bucket only."""
-    buckets = large.groupBy(F.col("b").alias("node")).agg(F.collect_set(F.struct(F.col("a").alias("segment"), "class")).alias("buckets"))
-    chosen = named.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(buckets, "node")
+def _dealt_again(texts: DataFrame, named: DataFrame, crowded: DataFrame, classes: SizeClasses, shingle: int) -> DataFrame:
+    """Rows of the sets ``b`` in large buckets of their ``class``: the shingles by
+    which linked sets must meet, those that very many sets hold last."""
+    wanted = crowded.groupBy(F.col("b").alias("node")).agg(F.collect_set("class").alias("wanted"))
+    chosen = named.groupBy("node").agg(F.min("doc_id").alias("_id")).join(wanted, "node")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter = WordSplitter(lower=True)
         for batch in batches:
             for first, last, sets in _sets(batch, splitter, shingle):
-                names = sets.names()
-                within = batch.column("buckets").slice(first, last - first).to_pylist()
+                names, levels = sets.names(), batch.column("wanted").slice(first, last - first).to_pylist()
                 # Of texts with one doc_id, only that of the set counts.
                 meant = names == batch.column("node").slice(first, last - first).to_numpy()
-                for klass, segments, owner in classes.segments(sets, choice):
-                    bounds = np.searchsorted(owner, np.arange(len(names) + 1))
-                    keys, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-                    for row in np.flatnonzero(meant).tolist():
-                        own = slice(bounds[row], bounds[row + 1])
-                        for x in within[row]:
-                            if x["class"] == klass[row]:
-                                keys.append(mix64(segments[own] ^ np.int64(x["segment"]).view(np.uint64)))
-                                at.append(owner[own])
-                    new, at = np.concatenate(keys), np.concatenate(at)
-                    for i in range(0, len(new), 50_000):
-                        yield from _rows(classes, sets, klass, names, new[i:i + 50_000], at[i:i + 50_000]).to_batches()
-
-    return texts.join(broadcast_if_bounded(chosen), "doc_id").select("text", "node", "buckets").mapInArrow(rows, ROW_TYPES)
-
-
-def _compared(rows: DataFrame, classes: SizeClasses) -> DataFrame:
+                for klass in (classes.levels(sets), classes.levels(sets) + 1):
+                    own = np.array([r for r in np.flatnonzero(meant).tolist() if klass[r] in levels[r]], np.int64)
+                    shingles, sketches = mix64(sets.tokens + (klass[sets.text].astype(np.uint64) << np.uint64(48))).view(np.int64), classes.sketches(sets, klass)
+                    parts = [shingles[sets.bounds[r]:sets.bounds[r + 1]] for r in own.tolist()]
+                    sizes = sets.sizes[own]
+                    yield pa.record_batch({
+                        "node": pa.array(names[own]), "size": pa.array(sizes), "class": pa.array(klass[own].astype(np.int32)),
+                        "sketch": pa.array([sketches[r] for r in own.tolist()], pa.binary()),
+                        "kept": pa.array((sizes * (100 - classes.percent) // 100 + 1).astype(np.int32)),
+                        "shingles": pa.array(parts, pa.list_(pa.int64()))})
+
+    dealt = (texts.join(broadcast_if_bounded(chosen), texts["doc_id"].eqNullSafe(chosen["_id"])).select("text", "node", "wanted")
+             .mapInArrow(rows, "node long, size long, class int, sketch binary, kept int, shingles array<long>").checkpoint())
+    held = dealt.select("node", "class", F.explode("shingles").alias("segment"))
+    common = held.groupBy("segment").agg(F.count("*").alias("n")).where(F.col("n") > BUCKET_SETS).select("segment")
+    own = held.join(broadcast_if_bounded(common), "segment").groupBy("node", "class").agg(F.collect_list("segment").alias("common"))
+    rare = F.array_sort(F.array_except("shingles", "common"))
+    return (dealt.join(own, ["node", "class"], "left").withColumn("common", F.coalesce("common", F.array().cast("array<long>")))
+            .select(F.explode(F.slice(F.concat(rare, F.array_sort("common")), F.lit(1), F.col("kept"))).alias("segment"),
+                    "node", "size", "class", "sketch"))
+
+
+def _compared(rows: DataFrame, classes: SizeClasses, last: bool = False) -> DataFrame:
     """Edges ``(a, b)`` between sets with a common segment. Rows with a ``class``
-    are sets ``b`` of a large bucket ``a`` that other segments must split."""
+    are sets ``b`` of a large bucket, to be dealt out again; at ``last``, such a
+    bucket is a candidate group as it is."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-        pivots = None  # of a large bucket that goes on
+        large = None  # segment and one set of a large bucket that goes on
         for batch in batches:
             table = pa.Table.from_batches([*held, batch])
-            if pivots is not None:
-                n = int(np.searchsorted(chunks.column(table, "segment").to_numpy(), pivots["segment"][0].as_py(), side="right"))
-                yield _around(pivots, table.slice(0, n), classes)
+            if large is not None:
+                n = int(np.searchsorted(chunks.column(table, "segment").to_numpy(), large[0], side="right"))
+                yield crowd(table.slice(0, n), large[1])
                 table = table.slice(n)
             if len(table):
-                segment, pivots = chunks.column(table, "segment").to_numpy(), None
-                last = int(np.searchsorted(segment, segment[-1]))
-                yield from buckets(table.slice(0, last))
-                table = table.slice(last)
+                segment, large = chunks.column(table, "segment").to_numpy(), None
+                end = int(np.searchsorted(segment, segment[-1]))
+                yield from buckets(table.slice(0, end))
+                table = table.slice(end)
             if len(table) > BUCKET_SETS:
-                pivots = table.slice(0, PIVOTS)
-                yield _around(pivots, table, classes)
+                large = table["segment"][0].as_py(), table["node"][0].as_py()
+                yield crowd(table, large[1])
                 table = table.slice(len(table))
             held = table.to_batches()
         if held:
             yield from buckets(pa.Table.from_batches(held))
 
+    def crowd(table: pa.Table, one: int) -> pa.RecordBatch:
+        nodes = chunks.column(table, "node").to_numpy()
+        return _found(np.full(len(nodes), one), nodes, None if last or not len(nodes) else table["class"][0].as_py())
+
     def buckets(table: pa.Table) -> Iterator[pa.RecordBatch]:
         first = runs(chunks.column(table, "segment").to_numpy())
         count = np.diff(np.append(first, len(table)))
         for start, n in zip(first[count > BUCKET_SETS].tolist(), count[count > BUCKET_SETS].tolist()):
-            yield _around(table.slice(start, min(n, PIVOTS)), table.slice(start, n), classes)
+            yield crowd(table.slice(start, n), table["node"][start].as_py())
         yield _similar(table.filter(pa.array(np.repeat(count <= BUCKET_SETS, count))), classes.percent)
 
     return rows.repartition("segment").sortWithinPartitions("segment").mapInArrow(compare, "a long, b long, class int")
@@ -273,28 +288,6 @@ def _found(a: list | np.ndarray, b: list | np.ndarray, klass: int | None = None)
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array([klass] * len(a), pa.int32())], ["a", "b", "class"])
 
 
-def _around(pivots: pa.Table, bucket: pa.Table, classes: SizeClasses) -> pa.RecordBatch:
-    """Edges from the pivots to sets of their bucket, and the sets left to split.
-
-    A set that differs from a pivot by no more than linked sets can is done: all
-    sets linked with it differ from the pivot by at most twice as much, and those
-    have an edge to the pivot."""
-    if not len(bucket):
-        return _found([], [])
-    bits, own = (np.frombuffer(b"".join(t["sketch"].to_pylist()), "<u8").reshape(len(t), -1) for t in (bucket, pivots))
-    node, klass = chunks.column(bucket, "node").to_numpy(), pivots["class"][0].as_py()
-    limit, left, a, b = classes.differ[klass], np.ones(len(bucket), bool), [], []
-    for pivot, name in zip(own, pivots["node"].to_pylist()):
-        differ = np.bitwise_count(bits ^ pivot).sum(axis=1, dtype=np.int64)
-        near = node[differ <= 2 * limit]
-        a.append(np.full(len(near), name))
-        b.append(near)
-        left &= differ > limit
-    edges, rest = _found(np.concatenate(a), np.concatenate(b)), node[left]
-    more = _found(np.full(len(rest), bucket["segment"][0].as_py()), rest, klass)
-    return pa.Table.from_batches([edges, more]).combine_chunks().to_batches()[0]
-
-
 def _fresh(names: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Marks the first of equal sets, and adds all names to those seen."""
     fresh = np.zeros(len(names), bool)
@@ -354,16 +347,16 @@ def _similar(table: pa.Table, percent: int) -> pa.RecordBatch:
     return _found([e[0] for e in edges], [e[1] for e in edges])
 
 
+def _blocks(sets: DataFrame, name: str) -> DataFrame:
+    """``sets`` (``component``, ``node``, ``n_shingles``) with the number of their
+    group's blocks, ``{name}s``, and their own ``name``."""
+    blocks = F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)
+    return sets.join(sets.groupBy("component").agg(F.ceil(blocks).alias(f"{name}s"), F.count("*").alias(f"{name}_sets")), "component").withColumn(
+        name, F.pmod(F.xxhash64("node"), F.col(f"{name}s")))
+
+
 def _links(texts: DataFrame, named: DataFrame, candidates: DataFrame, classes: SizeClasses, shingle: int) -> DataFrame:
     """Edges between linked sets that connect every group of them."""
-    groups = connected_components(candidates)
-    # One document stands for each set. A large group is cut into blocks, and
-    # every two blocks meet in one task.
-    chosen = named.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(groups, "node")
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / (TASK_SETS // 2)).alias("cuts"))
-    block = F.pmod(F.xxhash64("node"), F.col("cuts"))
-    pairs = F.transform(F.sequence(F.lit(0), F.col("cuts") - 1), lambda other: F.struct(F.least(block, other).alias("x"), F.greatest(block, other).alias("y")))
-    chosen = chosen.join(sizes, "component").select("doc_id", "component", F.explode(pairs).alias("pair")).select("doc_id", "component", "pair.*")
 
     def open_groups(table: pa.Table) -> pa.Table:
         splitter, tokens, sizes, names = WordSplitter(lower=True), [], [], []
@@ -375,8 +368,35 @@ def _links(texts: DataFrame, named: DataFrame, candidates: DataFrame, classes: S
         edges = linked(np.concatenate(tokens), np.concatenate(sizes), classes.percent)
         return pa.table({"a": names[edges[:, 0]], "b": names[edges[:, 1]]})
 
-    return (texts.join(broadcast_if_bounded(chosen), "doc_id").groupBy("component", "x", "y")
-            .applyInArrow(open_groups, "a long, b long"))
+    def compared(places: DataFrame) -> DataFrame:
+        """Edges within each ``place`` of the sets' documents."""
+        places = places.select(F.col("doc_id").alias("_id"), "place").distinct()
+        return (texts.join(broadcast_if_bounded(places), texts["doc_id"].eqNullSafe(places["_id"])).select("text", "place")
+                .groupBy("place").applyInArrow(open_groups, "a long, b long").checkpoint())
+
+    # One document stands for each set.
+    ones = named.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+    sets = _blocks(ones.join(connected_components(candidates), "node"), "block").checkpoint()
+    all_blocks = F.sequence(F.lit(0), F.col("blocks") - 1)
+    is_hub = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("node", F.lit("hub")), F.col("block_sets")) < HUBS)
+    edges = compared(sets.select("doc_id", "component", F.explode(F.when(is_hub, all_blocks).otherwise(F.array("block"))).alias("block"))
+                     .select("doc_id", F.struct("component", "block").alias("place")))
+    large = sets.where("blocks > 1")
+    if large.isEmpty():
+        return edges
+    # What the first comparison did not join to the largest part of its group may
+    # still be linked with any other set.
+    parts = connected_components(edges).select("node", F.col("component").alias("part"))
+    large = large.join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
+    most = large.groupBy("component", "part").agg(F.count("*").alias("n")).groupBy("component").agg(
+        F.max_by("part", F.struct("n", "part")).alias("most"))
+    apart = _blocks(large.join(most, "component").where("part != most").select("component", "node", "doc_id", "n_shingles", "blocks"), "row").checkpoint()
+    if apart.isEmpty():
+        return edges
+    one = apart.select("doc_id", "component", "row", F.explode(all_blocks).alias("block"))
+    rows = apart.select("component", "rows").distinct()
+    other = large.join(rows, "component").select("doc_id", "component", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("row"), "block")
+    return edges.union(compared(one.unionByName(other).select("doc_id", F.struct("component", "row", "block").alias("place"))))
 
 
 def linked(tokens: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:

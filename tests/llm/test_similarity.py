@@ -50,7 +50,8 @@ def test_matches_all_pairs(spark, shingle, percent, chunk_bytes):
 
 def test_large_buckets_and_blocks(spark, monkeypatch):
     monkeypatch.setattr(similarity, "BUCKET_SETS", 3)
-    monkeypatch.setattr(similarity, "TASK_SETS", 6)
+    monkeypatch.setattr(similarity, "BLOCK_SETS", 3)
+    monkeypatch.setattr(similarity, "HUBS", 1)
     docs = made_up_documents(9)
     df = spark.createDataFrame(docs, "doc_id long, text string")
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in similarity.similar_groups(df, 3, 80).collect()}
@@ -71,6 +72,38 @@ def test_large_buckets_do_not_join_unlike_texts(spark, monkeypatch):
     assert got == {i: i for i in range(400)} | {400: 0, 401: 7}
 
 
+@pytest.mark.parametrize("shingle, percent, shared", [(3, 90, 0.8), (3, 90, 0.86), (3, 90, 0.97), (5, 80, 0.75)])
+def test_texts_from_one_template(spark, monkeypatch, shingle, percent, shared):
+    """Most of each text comes from a template, with the rest in several places.
+    Texts meet only by their own part, unless they hardly have one."""
+    monkeypatch.setattr(similarity, "BUCKET_SETS", 20)
+    monkeypatch.setattr(similarity, "BLOCK_SETS", 40)
+    pick = random.Random(6)
+    template = [f"t{pick.randrange(10 ** 6)}" for _ in range(300)]
+    docs = []
+    for i in range(240):
+        text = list(template)
+        for at in (10, 150):
+            length = round((1 - shared) * 150)
+            text[at:at + length] = [f"w{pick.randrange(10 ** 6)}" for _ in range(length)]
+        docs.append((i, " ".join(text)))
+    docs += [(1000 + i, docs[i][1] + " more") for i in range(0, 240, 40)]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    seen, links = [], similarity._links
+    monkeypatch.setattr(similarity, "_links", lambda texts, named, candidates, *rest: seen.append(candidates.checkpoint()) or links(texts, named, seen[0], *rest))
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similarity.similar_groups(df, shingle, percent).collect()}
+    assert got == plain(docs, shingle, percent)
+    if shared < 0.9:
+        assert seen[0].where("a != b").distinct().count() <= 12
+
+
+def test_missing_and_repeated_ids(spark):
+    text = "one two three four five six seven eight nine ten eleven twelve"
+    rows = [(None, text), (None, text + " x"), (3, text + " x y"), (3, "other"), (8, text)]
+    got = similarity.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), 3, 80).collect()
+    assert sorted((r.n_shingles, r.component_id) for r in got) == [(1, 3), (10, 3), (10, 3), (11, 3), (12, 3)]
+
+
 def test_no_documents(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert similarity.one_of_each_group(none).collect() == []
