@@ -21,7 +21,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.llm.words import runs
+from isotherm.llm.words import frugal, runs
 
 CHUNK_BYTES = 16 << 20
 # Keys that one range task compares at a time, about.
@@ -158,6 +158,7 @@ def recurring(sent: DataFrame) -> DataFrame:
     """Answers each chunk with its keys that occur at least twice overall, at
     least once as an anchor."""
 
+    @frugal
     def compare(table: pa.Table) -> pa.Table:
         parts = [np.frombuffer(x, "<u4") for x in table.column("keys").to_pylist()]
         packed = np.concatenate(parts).astype(np.uint64)
@@ -177,6 +178,7 @@ def recurring(sent: DataFrame) -> DataFrame:
 def seen_earlier(sent: DataFrame) -> DataFrame:
     """Answers each chunk with its full keys that a lower-numbered chunk has too."""
 
+    @frugal
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("chunk")
         parts = [np.frombuffer(x, "<u8") for x in table.column("keys").to_pylist()]

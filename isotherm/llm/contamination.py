@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.llm.shifts import ShiftTable
-from isotherm.llm.words import WordSplitter, blocks
+from isotherm.llm.words import WordSplitter, blocks, frugal
 from isotherm.session import ensure_checkpoint_dir
 from isotherm.sources.tables import table_path
 
@@ -55,6 +55,7 @@ def find_items(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
 def _search(documents: DataFrame, items: list[str | None], texts: list[str], text_column: str, window: int) -> DataFrame:
     """One pass: adds these items' occurrences to what earlier passes found."""
 
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter = WordSplitter(SEPARATORS, lower=True)
         searches = _tables(splitter.split(pa.array(texts, pa.string())), window)

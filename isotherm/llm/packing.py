@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.llm.squares import SquaresPacker
-from isotherm.llm.words import blocks
+from isotherm.llm.words import blocks, frugal
 from isotherm.sources.tables import table_path
 
 SEQUENCE_TOKENS = 2048
 GROUP_DOCUMENTS = 16_000
-# Distinct words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 250_000
+# Distinct words whose ids a task remembers, about. Those not used for long go.
+REMEMBERED_WORDS = 400_000
 # An ASCII control character that is one token of its own between blanks.
 MARK = "\x01"
 # Lower-case Latin letters, then ASCII punctuation without apostrophes.
@@ -59,6 +59,7 @@ class WordEncoder:
         self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.mark = self._ids(MARK)
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         self.parts = {"": b""}
 
     def _ids(self, text: str) -> np.ndarray:
@@ -68,10 +69,13 @@ class WordEncoder:
         """The ids of each text followed by ``end``."""
         whole = {row for row, text in enumerate(texts) if "<|" in text}
         split = [[] if row in whole else text.encode().lower().split() for row, text in enumerate(texts)]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
+        if len(self.known) > REMEMBERED_WORDS // 2:
+            self.older, self.known = self.known, {}
             self.parts = {"": b""}
-        self._learn(set().union(*split).difference(self.known))
+        new = set().union(*split).difference(self.known)
+        again = new.intersection(self.older)
+        self.known.update([(word, self.older[word]) for word in again])
+        self._learn(new - again)
         last = np.array([end], self.kind).tobytes()
         return [(self._ids(texts[row]).tobytes() if row in whole else b"".join(map(self.known.__getitem__, words)))
                 + last for row, words in enumerate(split)]
@@ -123,6 +127,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = SE
     columns are ignored.
     """
 
+    @frugal
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(tokenizer_file)
         for batch in batches:
@@ -141,6 +146,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = SE
                      pa.array([len(t) // width for t in tokens], pa.int64()), pa.array(tokens, pa.binary())],
                     [id_column, "piece", "start", "length", "tokens"])
 
+    @frugal
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = SquaresPacker(capacity)
         base = TaskContext.get().partitionId() << 33

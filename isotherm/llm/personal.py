@@ -16,6 +16,7 @@ evidence. So nothing but the value itself is removed if one passage alone has it
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
+from isotherm.llm.words import frugal
 from isotherm.operators.joins import broadcast_if_bounded
 from isotherm.session import ensure_checkpoint_dir
 from isotherm.sources.tables import table_path
@@ -32,7 +34,6 @@ from isotherm.sources.tables import table_path
 DISCLOSURE = 0.8
 # Words on either side of a value that tell its passage from others.
 NEAR_WORDS = 5
-NEAR_CHARS = 200
 KINDS = ["email", "ip", "card", "phone", "term"]
 
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -79,21 +80,29 @@ def _candidates(texts: pa.Array) -> np.ndarray:
 
 
 @F.arrow_udf(MENTIONS)
+@frugal
 def _mentions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Each value with the words around it."""
+    """Each different value with the words around it."""
     kind = pa.list_(pa.struct([("value", pa.string()), ("context", pa.string())]))
     for texts in batches:
         out: list[list] = [[] for _ in range(len(texts))]
         for row in _candidates(texts).tolist():
-            text = texts[row].as_py()
-            for _, start, end in find_values(text):
-                before = TERM.findall(text[max(0, start - NEAR_CHARS):start].lower())[-NEAR_WORDS:]
-                after = TERM.findall(text[end:end + NEAR_CHARS].lower())[:NEAR_WORDS]
-                out[row].append({"value": text[start:end], "context": " ".join([*before, "|", *after])})
+            text, contexts = texts[row].as_py(), {}
+            values = find_values(text)
+            words = [(m.start(), m.end(), m[0].lower()) for m in TERM.finditer(text)] if values else []
+            for _, start, end in values:
+                before = bisect_right(words, start, key=lambda w: w[1])
+                after = bisect_left(words, end, key=lambda w: w[0])
+                near = [*words[max(0, before - NEAR_WORDS):before], (0, 0, "|"), *words[after:after + NEAR_WORDS]]
+                context = " ".join(w[2] for w in near)
+                value = text[start:end]
+                contexts[value] = min(context, contexts.get(value, context))
+            out[row] = [{"value": v, "context": c} for v, c in contexts.items()]
         yield pa.array(out, kind)
 
 
 @F.arrow_udf(ArrayType(StringType()))
+@frugal
 def _terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """The different terms of each text outside its values."""
     for texts in batches:
@@ -108,6 +117,7 @@ def _terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 @F.arrow_udf(SPANS)
+@frugal
 def _spans(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """The values in each text, and the places of its disclosing terms."""
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -123,32 +133,47 @@ def _spans(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         yield pa.array(out, kind)
 
 
-def disclosing_terms(documents: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
-    """``(value, terms)``: for each value, the terms that give it away."""
-    rows = documents.select(F.monotonically_increasing_id().alias("row"), "text")
-    # Used three times; about one row for each value found.
-    mentions = (rows.select("row", F.explode(_mentions("text")).alias("m")).select("row", "m.*")
-                .groupBy("row", "value").agg(F.min("context").alias("context")).persist())
+def _mentioned(documents: DataFrame) -> DataFrame:
+    """Per text and value, one context and how many documents have the text. A
+    ``row`` is a text's hash, so it is the same whenever it is computed."""
+    found = documents.select(F.xxhash64("text").alias("row"), F.explode(_mentions("text")).alias("m")).select("row", "m.*")
+    return found.groupBy("row", "value").agg(F.min("context").alias("context"), F.count("*").alias("documents"))
+
+
+def disclosures(documents: DataFrame, disclosure: float = DISCLOSURE) -> tuple[DataFrame, DataFrame] | None:
+    """Which terms give a value away, as ``(value, group)`` and ``(group, term)``;
+    None if no term does.
+
+    Terms used by the same documents form a group, since they disclose the same
+    values. A long list of contacts thus makes no product of its values and words.
+    Nor are values paired with terms that too many documents use."""
+    total = float(max(documents.count(), 2))
+    mentions = _mentioned(documents).checkpoint()
     # A value with one passage has one with every term.
-    values = (mentions.groupBy("value").agg(F.count("*").alias("mentioned"), F.countDistinct("context").alias("contexts"))
-              .where("contexts > 1").select("value", "mentioned"))
-    held = (mentions.join(broadcast_if_bounded(values), "value").groupBy("row")
-            .agg(F.collect_list(F.struct("value", "context")).alias("held")))
+    values = (mentions.groupBy("value").agg(F.sum("documents").alias("mentioned"), F.countDistinct("context").alias("contexts"))
+              .where((F.col("contexts") > 1) & (F.col("mentioned") < total)).select("value", "mentioned"))
+    held = mentions.join(broadcast_if_bounded(values), "value").withColumn(
+        "most_uses", F.col("mentioned") * F.pow(total / F.col("mentioned"), F.lit(1 - disclosure)) * (1 + 1e-9)).checkpoint()
     # Spark would filter all rows by a deterministic list before the join.
-    pairs = (rows.join(broadcast_if_bounded(held), "row").select("held", _terms.asNondeterministic()("text").alias("terms"))
-             .select(F.explode("held").alias("m"), "terms").select("m.*", F.explode("terms").alias("term"))
-             .groupBy("value", "term").agg(F.count("*").alias("together"), F.countDistinct("context").alias("contexts"))
-             .where("contexts > 1")).persist()
-    terms = pairs.select("term").distinct()
+    rows = documents.select(F.xxhash64("text").alias("row"), "text")
+    terms = (rows.join(broadcast_if_bounded(held.select("row").distinct()), "row")
+             .select("row", F.explode(_terms.asNondeterministic()("text")).alias("term")).distinct().checkpoint())
     if terms.isEmpty():
-        return pairs.select("value", F.array("term").alias("terms"))
+        return None
     uses = (documents.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{3,})")))).alias("term"))
-            .join(broadcast_if_bounded(terms), "term", "left_semi").groupBy("term").agg(F.count("*").alias("uses")))
-    total = F.lit(float(max(documents.count(), 2)))
+            .join(broadcast_if_bounded(terms.select("term").distinct()), "term", "left_semi").groupBy("term").agg(F.count("*").alias("uses"))
+            .where("uses > 1"))
+    limit = held.agg(F.max("most_uses")).first()[0]
+    used = terms.join(uses.where(F.col("uses") <= limit), "term").groupBy("term", "uses").agg(
+        F.bit_xor(F.xxhash64("row")).alias("a"), F.bit_xor(F.xxhash64("row", F.lit(1))).alias("b"), F.count("*").alias("rows"))
+    groups = used.select("term", "uses", F.xxhash64("uses", "a", "b", "rows").alias("group")).checkpoint()
+    pairs = (held.join(terms.join(groups, "term").select("row", "group", "uses").distinct(), "row").where("uses <= most_uses")
+             .groupBy("value", "group", "mentioned", "uses").agg(F.sum("documents").alias("together"), F.countDistinct("context").alias("contexts"))
+             .where("contexts > 1"))
     evidence = F.col("together") * (1 - 1 / F.col("contexts"))
     share = F.log(evidence * total / (F.col("uses") * F.col("mentioned"))) / F.log(total / F.col("mentioned"))
-    return (pairs.join(uses, "term").join(values, "value").where(F.col("mentioned") < total).where(share >= disclosure)
-            .groupBy("value").agg(F.collect_set("term").alias("terms")))
+    found = pairs.where(share >= disclosure).select("value", "group").checkpoint()
+    return None if found.isEmpty() else (found, groups.select("group", "term"))
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
@@ -156,14 +181,13 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     exclusive) of all personal data, by start and kind. NULL and empty texts
     have none; a column ``spans`` of the input is replaced."""
     ensure_checkpoint_dir(documents.sparkSession)
-    terms = broadcast_if_bounded(disclosing_terms(documents.select("text")).checkpoint())
+    terms = disclosures(documents.select("text"))
     kept = [c for c in documents.columns if c != "spans"]
     no_terms = F.array().cast("array<string>")
-    if terms.isEmpty():
+    if terms is None:
         return documents.select(*kept, _spans("text", no_terms).alias("spans"))
-    keyed = documents.select(F.monotonically_increasing_id().alias("row"), F.struct(*kept).alias("document"))
-    own = (keyed.select("row", F.explode(_mentions("document.text")).alias("m")).select("row", "m.value").distinct()
-           .join(terms, "value").groupBy("row").agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms")))
+    keyed = documents.select(F.xxhash64("text").alias("row"), F.struct(*kept).alias("document"))
+    own = (_mentioned(documents.select("text")).join(broadcast_if_bounded(terms[0]), "value").select("row", "group").distinct().join(terms[1], "group").groupBy("row").agg(F.collect_set("term").alias("terms")))
     found = keyed.join(broadcast_if_bounded(own), "row", "left")
     return found.select("document.*", _spans("document.text", F.coalesce("terms", no_terms)).alias("spans"))
 

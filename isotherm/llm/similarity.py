@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.llm import chunks
-from isotherm.llm.words import Words, WordSplitter, blocks, mix64, runs
+from isotherm.llm.words import Words, WordSplitter, blocks, frugal, mix64, runs
 from isotherm.operators.components import connected_components
 from isotherm.operators.joins import broadcast_if_bounded
 from isotherm.session import ensure_checkpoint_dir
@@ -148,6 +148,7 @@ def similar_groups(documents: DataFrame, shingle: int = 5, percent: int = 80,
     """
     spark, classes = documents.sparkSession, SizeClasses(percent)
 
+    @frugal
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter = WordSplitter(lower=True)
         for batch in batches:
@@ -173,6 +174,7 @@ def _candidates(texts: DataFrame, named: DataFrame, classes: SizeClasses, shingl
     docs, total = chunks.chunked(texts, chunk_bytes=chunk_bytes)
     bits, by_chunk = chunks.range_bits(total // 12), docs.groupBy("chunk")
 
+    @frugal
     def send(table: pa.Table) -> pa.Table:
         splitter, keys, seen = WordSplitter(lower=True), [], np.zeros(0, np.int64)
         for _, _, sets in _sets(table, splitter, shingle):
@@ -180,6 +182,7 @@ def _candidates(texts: DataFrame, named: DataFrame, classes: SizeClasses, shingl
             keys += [chunks.shorten(segments[fresh[owner]], bits) for _, segments, owner in classes.segments(sets)]
         return chunks.send(np.concatenate(keys), None, table.column("chunk")[0].as_py())
 
+    @frugal
     def rows(table: pa.Table, answers: pa.Table) -> pa.Table:
         out, splitter, shared, seen = [none], WordSplitter(lower=True), chunks.received(answers), np.zeros(0, np.int64)
         for _, _, sets in _sets(table, splitter, shingle) if len(table) and len(shared) else []:
@@ -214,6 +217,7 @@ def _dealt_again(texts: DataFrame, named: DataFrame, crowded: DataFrame, classes
     wanted = crowded.groupBy(F.col("b").alias("node")).agg(F.collect_set("class").alias("wanted"))
     chosen = named.groupBy("node").agg(F.min("doc_id").alias("_id")).join(wanted, "node")
 
+    @frugal
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter = WordSplitter(lower=True)
         for batch in batches:
@@ -248,6 +252,7 @@ def _compared(rows: DataFrame, classes: SizeClasses, last: bool = False) -> Data
     are sets ``b`` of a large bucket, to be dealt out again; at ``last``, such a
     bucket is a candidate group as it is."""
 
+    @frugal
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         large = None  # segment and one set of a large bucket that goes on
@@ -358,6 +363,7 @@ def _blocks(sets: DataFrame, name: str) -> DataFrame:
 def _links(texts: DataFrame, named: DataFrame, candidates: DataFrame, classes: SizeClasses, shingle: int) -> DataFrame:
     """Edges between linked sets that connect every group of them."""
 
+    @frugal
     def open_groups(table: pa.Table) -> pa.Table:
         splitter, tokens, sizes, names = WordSplitter(lower=True), [], [], []
         for _, _, sets in _sets(table, splitter, shingle):

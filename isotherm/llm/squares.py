@@ -14,7 +14,7 @@ class SquaresPacker:
     """Places items of 1 to ``capacity`` units one after another.
 
     ``place`` returns the bin's number and the item's offset in it. Ties go to
-    the smallest gap left. Memory holds the open bins only.
+    an open bin, then to the smallest gap left. Memory holds the open bins only.
     """
 
     def __init__(self, capacity: int):
@@ -26,17 +26,16 @@ class SquaresPacker:
     def place(self, size: int) -> tuple[int, int]:
         room = self.capacity - size
         counts = self.counts
-        # Left gaps 0 to room; the change of the squared counts, halved: one bin
-        # more at the left gap, one less at the gap it had. A gap of 0 closes it.
-        cost = counts[:room + 1] + 1
-        cost[0] = 0 if room else 1
+        # By left gap, 0 to room: the change of the squared counts with one bin more
+        # at the left gap and one less at the gap it had. A gap of 0 closes a bin.
         had = counts[size:]
-        cost[:room + 1] -= had
+        cost = 2 * counts[:room + 1] + 1
+        cost[0] = 0
+        cost -= 2 * had - 1
         cost[had == 0] = np.iinfo(np.int64).max
-        fresh = counts[room] + 1 if room else 0
+        fresh = 2 * counts[room] + 1 if room else 0
         left = int(cost.argmin())
-        # Taking a bin saves one more half than opening one, hence <=.
-        if cost[left] <= fresh and had[left]:
+        if had[left] and cost[left] <= fresh:
             gap = left + size
             number = self.open[gap].pop()
             counts[gap] -= 1

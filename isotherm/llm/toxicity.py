@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.llm.convnet import SEPARATORS, ConvNet
-from isotherm.llm.words import WordSplitter
+from isotherm.llm.words import WordSplitter, frugal
 from isotherm.sources.tables import table_path
 
 SAMPLE_ROWS = 4000
@@ -44,6 +44,7 @@ class ToxicityModel:
             return F.lit(float(share))
 
         @F.arrow_udf("double")
+        @frugal
         def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             splitter = WordSplitter(SEPARATORS, lower=True)
             for texts in batches:

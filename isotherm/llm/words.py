@@ -14,7 +14,10 @@ the batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import functools
+import inspect
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,32 @@ BLOCK_ROWS = 1 << 15
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
 
+def frugal(work: Callable) -> Callable:
+    """``work``, a function of batches or of one table, that gives unused memory
+    back to the system when it is done. Spark keeps its Python processes from one
+    stage to the next, and they would keep all they ever needed."""
+
+    def release() -> None:
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+
+    @functools.wraps(work)
+    def of_batches(batches: Iterator) -> Iterator:
+        yield from work(batches)
+        release()
+
+    @functools.wraps(work)
+    def of_tables(*tables: pa.Table) -> pa.Table:
+        result = work(*tables)
+        if sum(t.nbytes for t in tables) > BLOCK_BYTES:
+            release()
+        return result
+
+    return of_batches if inspect.isgeneratorfunction(work) else of_tables
+
+
 def mix64(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits (a bijection)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -71,3 +71,22 @@ def test_few_sequences():
 
 def test_no_documents(spark):
     assert packing.pack_documents(spark.createDataFrame([], "doc_id long, text string"), TOKENIZER).collect() == []
+
+
+def test_every_place_has_the_smallest_sum_of_squares():
+    import random
+    pick, capacity = random.Random(1), 40
+    packer, gaps = SquaresPacker(capacity), {}
+    for _ in range(3000):
+        size = pick.choice([pick.randrange(1, 41), pick.randrange(1, 12)])
+
+        def squares(number, gap):
+            after = [g for n, g in {**gaps, number: gap - size}.items() if g]
+            return sum(after.count(g) ** 2 for g in set(after))
+
+        choices = {gap: squares(n, gap) for n, gap in gaps.items() if gap >= size}
+        least = min([*choices.values(), squares(-1, capacity)])
+        number, offset = packer.place(size)
+        assert squares(number, gaps.get(number, capacity)) == least and offset == capacity - gaps.get(number, capacity)
+        gaps[number] = gaps.get(number, capacity) - size
+        gaps = {n: g for n, g in gaps.items() if g}

@@ -64,3 +64,62 @@ def test_counts_and_places_per_document(spark, sf0001):
         assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(f[0] == k for f in found) for k in personal.KINDS[:4]]
         base = ",".join(f"{k}:{a}:{b}" for k, a, b in found)
         assert r.base_sha256 == hashlib.sha256(base.encode()).hexdigest()
+
+
+def test_cards_and_phones_match_the_plain_patterns():
+    """Random digits and signs, made up for the test."""
+    def luhn(digits):
+        doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+        return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+
+    pick = random.Random(8)
+    for _ in range(3000):
+        text = "".join(pick.choice("0123456789012345678901234567890123456789 -+().x") for _ in range(60))
+        found = personal.find_values(text)
+        cards = [m.span() for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text)
+                 if 12 <= len(d := re.sub("[^0-9]", "", m[0])) <= 19 and luhn(d)]
+        phones = [m.span() for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text) if 9 <= len(re.sub("[^0-9]", "", m[0])) <= 15]
+        assert [s[1:] for s in found if s[0] == "card"] == cards and [s[1:] for s in found if s[0] == "phone"] == phones
+
+
+def test_disclosure_matches_a_plain_count(spark):
+    """Made-up addresses among rare and common words, counted document by document."""
+    import math
+    pick = random.Random(3)
+    docs = []
+    for i in range(400):
+        words = [pick.choice("abcdefgh") * 3 + pick.choice("xyz") * pick.randrange(1, 9) for _ in range(12)]
+        if i % 4 == 0:
+            words.insert(pick.randrange(12), f"user{i % 40}@example.org")
+            words.append("secret" + "abcdefghij"[i % 40 // 4])
+        docs.append(" ".join(words))
+    docs += docs[:30]
+    held, contexts, uses = {}, {}, {}
+    for d in docs:
+        found = personal.find_values(d)
+        for term in set(re.findall(r"[a-z]{3,}", d)):
+            uses[term] = uses.get(term, 0) + 1
+        for _, a, b in found:
+            near = " ".join([*re.findall("[a-z]{3,}", d[:a])[-5:], "|", *re.findall("[a-z]{3,}", d[b:])[:5]])
+            held.setdefault(d[a:b], []).append((near, set(re.findall("[a-z]{3,}", d[:a] + " " + d[b:]))))
+    expected = {}
+    for value, found in held.items():
+        for term in set().union(*(t for _, t in found)):
+            together = [c for c, t in found if term in t]
+            n = len(set(together))
+            evidence = len(together) * (1 - 1 / n)
+            if n > 1 and math.log(evidence * len(docs) / (uses[term] * len(found))) / math.log(len(docs) / len(found)) >= 0.8:
+                expected.setdefault(value, set()).add(term)
+    values, terms = personal.disclosures(spark.createDataFrame([(d,) for d in docs], "text string"))
+    got = {}
+    for r in values.join(terms, "group").collect():
+        got.setdefault(r.value, set()).add(r.term)
+    assert got == expected and len(expected) > 5
+
+
+def test_a_long_list_of_contacts(spark):
+    """Ten thousand made-up addresses and as many words in two lists."""
+    lines = [f"word{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)} u{i}@example.org" for i in range(10_000)]
+    docs = [(0, "\n".join(lines)), (1, "\n".join(reversed(lines)))] + [(i, "nothing here") for i in range(2, 50)]
+    rows = personal.remove_personal_data(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert all("@" not in r.text for r in rows) and sum(r.text == "nothing here" for r in rows) == 48
