@@ -29,9 +29,9 @@ WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
 
 def frugal(work: Callable) -> Callable:
-    """``work``, a function of batches or of one table, that gives unused memory
-    back to the system when it is done. Spark keeps its Python processes from one
-    stage to the next, and they would keep all they ever needed."""
+    """``work``, a function of batches or of one or two tables, that gives unused
+    memory back to the system when it is done. Spark keeps its Python processes from
+    one stage to the next, and they would keep all they ever needed."""
 
     def release() -> None:
         pa.default_memory_pool().release_unused()
@@ -44,14 +44,20 @@ def frugal(work: Callable) -> Callable:
         yield from work(batches)
         release()
 
-    @functools.wraps(work)
-    def of_tables(*tables: pa.Table) -> pa.Table:
-        result = work(*tables)
-        if sum(t.nbytes for t in tables) > BLOCK_BYTES:
+    def of_table(table: pa.Table) -> pa.Table:
+        result = work(table)
+        if table.nbytes > BLOCK_BYTES:
             release()
         return result
 
-    return of_batches if inspect.isgeneratorfunction(work) else of_tables
+    def of_tables(left: pa.Table, right: pa.Table) -> pa.Table:
+        result = work(left, right)
+        release()
+        return result
+
+    if inspect.isgeneratorfunction(work):
+        return of_batches
+    return of_table if len(inspect.signature(work).parameters) == 1 else of_tables
 
 
 def mix64(x: np.ndarray) -> np.ndarray:
