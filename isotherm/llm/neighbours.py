@@ -141,10 +141,7 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 20, id_column: st
         return none
     rows = rows.where(F.size("v") == most.n)
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_VECTORS).select("id", "v").collect()
-    # A table no larger than the sample is searched whole, so that queries with
-    # fewer than ``count`` candidates find them all.
-    success = SUCCESS if most.rows > SAMPLE_VECTORS else 2.0
-    tables = ProbeTables(np.array([r.v for r in sample]), np.array([r.id for r in sample]), most.length, count, success)
+    tables = ProbeTables(np.array([r.v for r in sample]), np.array([r.id for r in sample]), most.length, count)
     queries = rows.where("is_query")
     blocks = max(1, -(-queries.count() // QUERY_BLOCK))
     if blocks > 1:
@@ -164,6 +161,8 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 20, id_column: st
 def _search(rows: DataFrame, query_ids: np.ndarray, queries: np.ndarray, tables: ProbeTables, count: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         visits = None
+        # The best candidates so far: query (by number), vector and score.
+        kept = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
         for batch in batches:
             if not len(query_ids) or not batch.num_rows:
                 continue
@@ -174,11 +173,17 @@ def _search(rows: DataFrame, query_ids: np.ndarray, queries: np.ndarray, tables:
                 ids = part.column("id").to_numpy()
                 stored = part.column("v").flatten().to_numpy().reshape(len(ids), -1)
                 buckets = [tables.buckets(t, stored) for t in range(TABLES)]
+                found = [kept]
                 for q in range(0, len(queries), 2048):
                     allowed = np.logical_or.reduce([v[q:q + 2048][:, b] for v, b in zip(visits, buckets)])
                     own, other, scores = best(queries[q:q + 2048], query_ids[q:q + 2048], stored, ids, count, allowed)
-                    yield pa.RecordBatch.from_arrays([pa.array(query_ids[q + own]), pa.array(ids[other]), pa.array(scores)],
-                                                     ["query_id", "vec_id", "score"])
+                    found.append((q + own, ids[other], scores))
+                query, vector, score = (np.concatenate(part) for part in zip(*found))
+                order = np.lexsort((vector, -score, query))
+                query = query[order]
+                first = np.arange(len(query)) - np.searchsorted(query, query) < count
+                kept = query[first], vector[order][first], score[order][first]
+        yield pa.RecordBatch.from_arrays([pa.array(query_ids[kept[0]]), pa.array(kept[1]), pa.array(kept[2])], ["query_id", "vec_id", "score"])
 
     return rows.select("id", "v").mapInArrow(run, "query_id long, vec_id long, score double")
 

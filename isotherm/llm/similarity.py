@@ -41,6 +41,8 @@ from isotherm.operators.joins import broadcast_if_bounded
 from isotherm.session import ensure_checkpoint_dir
 from isotherm.sources.tables import table_path
 
+# Text bytes that a task reads at once.
+CHUNK_BYTES = 8 << 20
 # Sets sharing one segment that are all compared by sketches; those of a larger
 # bucket are dealt out again.
 BUCKET_SETS = 4096
@@ -138,7 +140,7 @@ def _sets(table: pa.Table | pa.RecordBatch, splitter: WordSplitter, shingle: int
 
 
 def similar_groups(documents: DataFrame, shingle: int = 5, percent: int = 80,
-                   chunk_bytes: int = chunks.CHUNK_BYTES) -> DataFrame:
+                   chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """``(doc_id, n_shingles, component_id)``, one row per document.
 
     Words are runs of other than white space, A-Z lower-cased. A text with fewer
