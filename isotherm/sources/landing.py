@@ -136,10 +136,10 @@ def parse_global_lines(lines: DataFrame) -> DataFrame:
         (parse_date_text(F.get(f, 0)).isNotNull(), REASON_BAD_DATE),
         (measures_ok, REASON_BAD_MEASURE),
     ])
-    parsed = prep.select("file_name", "line_no", f.alias("f"), reason.alias("reason"))
+    parsed = prep.select("file_name", "line_no", *[c for c in ("arrived_at",) if c in prep.columns], f.alias("f"), reason.alias("reason"))
     valid = F.col("reason").isNull()
     return parsed.select(
-        "file_name", "line_no", valid.alias("valid"),
+        "file_name", "line_no", *[c for c in ("arrived_at",) if c in parsed.columns], valid.alias("valid"),
         F.when(valid, parse_date_text(F.get("f", 0))).alias("dt"),
         *[F.when(valid, parse_measure_text(F.get("f", i + 1))).alias(name)
           for i, name in enumerate(GLOBAL_MEASURES)],
