@@ -15,11 +15,12 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from isotherm.plans import (basics, charts, climate, deviation, files, grids, landing, models, quality,
-                            spatial, stations, steps)
+from isotherm.plans import (basics, charts, climate, composition, deviation, files, grids, landing, models, quality,
+                            refresh, spatial, stations, steps)
 from isotherm.session import apply_recommended_settings
 
-PLAN_MODULES = [deviation, climate, spatial, stations, grids, basics, quality, charts, landing, files, models, steps]
+PLAN_MODULES = [deviation, composition, refresh, climate, spatial, stations, grids, basics, quality, charts, landing, files,
+                models, steps]
 
 
 def available_jobs() -> dict:

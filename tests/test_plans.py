@@ -6,12 +6,14 @@ import inspect
 
 import pytest
 
-from isotherm.plans import basics, charts, climate, deviation, files, grids, landing, models, quality, spatial, stations
+from isotherm.plans import (basics, charts, climate, composition, deviation, files, grids, landing, models, quality, refresh,
+                            spatial, stations)
 
-MODULES = [basics, charts, climate, deviation, files, grids, landing, models, quality, spatial, stations]
+MODULES = [basics, charts, climate, composition, deviation, files, grids, landing, models, quality, refresh, spatial, stations]
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsIn",
                 "PythonUDF")
-USER_FUNCTION_JOBS = {"apply_row_function", "reduce_by_key_function", "climate_zone_clusters", "leading_temperature_pattern"}
+USER_FUNCTION_JOBS = {"apply_row_function", "reduce_by_key_function", "climate_zone_clusters", "leading_temperature_pattern",
+                      "common_country_series", "homogenised_city_panel", "hot_month_return_levels"}
 
 
 def _jobs():
