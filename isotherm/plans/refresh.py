@@ -20,18 +20,18 @@ NEGLIGIBLE = 1e-9
 BASELINE_ORDER = ["priority", "ts", "name", "line_no", "value"]
 
 
-def merge_baseline(spark: SparkSession, data_dir: str, table_path: str) -> DataFrame:
+def merge_baseline(baseline: DataFrame, landing_lines: DataFrame, table_path: str) -> DataFrame:
     """Merge the valid delivered lines of global files into the stored baseline
     and return it. The latest delivery (arrival, then file name, then line
     number) replaces a month's row; without one the latest load stays. A rerun
     changes nothing."""
-    lines = landing.parse_global_lines(tables.landing_lines(spark, data_dir)).where("valid")
+    lines = landing.parse_global_lines(landing_lines).where("valid")
     delivered = lines.select("dt", F.lit(1).alias("priority"), F.col("arrived_at").alias("ts"), F.col("file_name").alias("name"),
                              "line_no", F.lit(None).cast("double").alias("value"), *GLOBAL_MEASURES)
-    loaded = tables.global_temps(spark, data_dir).select(
+    loaded = baseline.select(
         "dt", F.lit(0).alias("priority"), F.col("loaded_at").alias("ts"), F.lit(None).cast("string").alias("name"),
         F.lit(None).cast("long").alias("line_no"), F.col("land_avg_temp").alias("value"), *GLOBAL_MEASURES)
-    return sinks.merge_into_table(spark, table_path, delivered.unionByName(loaded),
+    return sinks.merge_into_table(baseline.sparkSession, table_path, delivered.unionByName(loaded),
                                   lambda both: latest_per_key(both, "dt", BASELINE_ORDER))
 
 
@@ -61,7 +61,7 @@ def deviation_report_refresh(spark: SparkSession, data_dir: str, folder: str | N
         sinks.write_snapshot(report_of(latest_panel(tables.country_temps(spark, data_dir)), global_baseline_latest(spark, data_dir)), report)
     old = sinks.read_current(spark, report)
     panel = landing_merge_into_panel(spark, data_dir, f"{folder}/panel")
-    baseline = merge_baseline(spark, data_dir, f"{folder}/baseline")
+    baseline = merge_baseline(tables.global_temps(spark, data_dir), tables.landing_lines(spark, data_dir), f"{folder}/baseline")
     new = spark.read.parquet(sinks.write_snapshot(report_of(panel, baseline), report))
     return compared_reports(old, new)
 
