@@ -5,6 +5,7 @@ return, a repeated header, an empty reading, junk and a NaN."""
 import os
 import time
 
+from isotherm.sources import landing
 from isotherm.streaming import jobs
 
 HEADER = "dt,AverageTemperature,AverageTemperatureUncertainty,Country"
@@ -57,6 +58,27 @@ def test_ingest_and_means_survive_restart(spark, tmp_path):
     assert n == 3 and total != total
 
 
+def test_file_is_cut_once_not_for_every_line(spark):
+    files = spark.range(1).selectExpr("concat('/in/landing/', id) AS path", "now() AS modified", "concat(id, '\n\nb\n') AS value")
+    lines = landing.file_lines(files, "/in")
+    above, below = lines._jdf.queryExecution().optimizedPlan().toString().split("Generate", 1)
+    assert "split(" not in above and "split(" in below
+    assert [(r.line_no, r.line, r.first_line) for r in lines.collect()] == [(1, "0", "0"), (2, "", "0"), (3, "b", "0")]
+
+
+def test_many_small_files_make_one_batch(spark, tmp_path):
+    """Forty files of one reading each, made up for the test."""
+    root, out = str(tmp_path / "in"), str(tmp_path / "out")
+    files = {f"landing/by_country/2016-08-01/{i:02d}.csv": [HEADER, f"1990-01-01,{i}.0,0.1,Aland"] for i in range(40)}
+    _write(root, files, time.time() - 3600)
+    baseline = spark.sql("SELECT DATE'1990-01-01' AS dt, 3.0D AS land_avg_temp")
+    query = jobs.start_deviation_alerts(spark, root, baseline, out, str(tmp_path / "cp"))
+    jobs.run(query)
+    read = [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]]
+    assert read == [40]  # one batch, and each file read once in it
+    assert [tuple(r)[1:] for r in jobs.read_deviation_alerts(spark, out).collect()] == [(3.0, 19.5, 16.5)]
+
+
 def test_late_rows_are_dropped_after_their_window_closes(spark, tmp_path):
     """Load-ordered panel files (made up for the test): the fourth file holds
     a row loaded four weeks before the latest load seen, after its weekly
