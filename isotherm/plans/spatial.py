@@ -61,6 +61,23 @@ ORDER BY warming DESC, city, latitude, longitude LIMIT 10
 """
 
 
+def with_normals(city: DataFrame, *places: Column) -> DataFrame:
+    """City readings, each with its city's 1951-1980 ``normal`` for the calendar
+    month; readings without one are left out. ``places`` are further columns made
+    from the city's key, once a city.
+
+    The normals are one row per city. Within its bounds that table is sent to the
+    readings, which stay where they are.
+    """
+    monthly = [F.avg(F.when(F.month("dt") == m, F.col("avg_temp"))) for m in range(1, 13)]
+    normals = city.where(in_reference_period("dt", 1951, 1980)).groupBy(*CITY_KEY).agg(
+        F.array(*monthly).alias("normals")).select("*", *places).withColumnsRenamed({c: f"_{c}" for c in CITY_KEY})
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in CITY_KEY]
+    return city.join(broadcast_if_bounded(normals), same).withColumn(
+        "normal", F.get("normals", F.month("dt") - 1)).where("normal IS NOT NULL").drop(
+        "normals", *[f"_{c}" for c in CITY_KEY])
+
+
 def month_sums(city: DataFrame, *groups: Column | str) -> DataFrame:
     """City readings as sums (``total``) and counts (``n``) per city, calendar
     month and further groups, each with its city's 1951-1980 ``normal`` for that
@@ -140,10 +157,9 @@ def hemisphere_anomaly_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     city readings from each city's own 1951-1980 normal for the reading's
     calendar month, with the number of readings behind it."""
     city = climate.usable(tables.city_temps(spark, data_dir)).dropna(subset=CITY_KEY)
-    sums = month_sums(city.where(hemisphere("latitude").isNotNull()), F.year("dt").cast("int").alias("year"))
-    return sums.groupBy(hemisphere("latitude").alias("hemisphere"), "year").agg(
-        F.sum("n").alias("n"),
-        (F.sum(F.col("total") - F.col("n") * F.col("normal")) / F.sum("n")).alias("mean_anomaly"))
+    rows = with_normals(city.where(hemisphere("latitude").isNotNull()))
+    return rows.groupBy(hemisphere("latitude").alias("hemisphere"), F.year("dt").cast("int").alias("year")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.col("avg_temp") - F.col("normal")).alias("mean_anomaly"))
 
 
 HEMISPHERE_ANOMALY_BY_YEAR_SQL = f"""
