@@ -19,7 +19,7 @@ from isotherm.functions.columns import in_reference_period, is_usable, month_ind
 from isotherm.operators import climate
 from isotherm.operators.components import connected_components
 from isotherm.plans.quality import global_baseline_latest
-from isotherm.plans.spatial import USABLE, month_sums
+from isotherm.plans.spatial import USABLE, with_normals
 from isotherm.session import ensure_checkpoint_dir
 from isotherm.sources import tables
 
@@ -47,9 +47,8 @@ def cell_months(city: DataFrame) -> DataFrame:
     """Mean anomaly of all city readings in a cell (``lat``, ``lon``) and month,
     each against its city's 1951-1980 normal for the calendar month."""
     lat, lon = cell_corner(signed_coordinate("latitude"), signed_coordinate("longitude"))
-    sums = month_sums(climate.usable(city), "dt").withColumns({"lat": lat, "lon": lon}).dropna(subset=["lat", "lon"])
-    return sums.groupBy("lat", "lon", "dt").agg(
-        (F.sum(F.col("total") - F.col("n") * F.col("normal")) / F.sum("n")).alias("anomaly"))
+    rows = with_normals(climate.usable(city), lat.alias("lat"), lon.alias("lon")).dropna(subset=["lat", "lon"])
+    return rows.groupBy("lat", "lon", "dt").agg(F.avg(F.col("avg_temp") - F.col("normal")).alias("anomaly"))
 
 
 def gridded_land_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from isotherm.plans import grids
+from isotherm.plans.spatial import hemisphere_anomaly_by_year
+from isotherm.sources import tables
 from tests.conftest import assert_close_rows, duck_rows
 
 
@@ -22,6 +24,15 @@ def test_grid_matches_sql(spark, request, folder):
                       duck_rows(grids.GRIDDED_LAND_ANOMALY_SQL, data_dir))
 
 
+def test_readings_meet_their_normals_in_place(spark, sf001):
+    """No task sorts or shuffles readings by city; what is grouped is bounded by
+    the grid, the hemispheres and the calendar."""
+    for df in (grids.cell_months(tables.city_temps(spark, sf001)), hemisphere_anomaly_by_year(spark, sf001)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan
+        assert "Window" not in plan and "SortMergeJoin" not in plan
+
+
 def test_places_on_cell_edges(spark):
     places = [(90.0, 0.0, 85, 0), (0.0, 180.0, 0, -180), (-5.0, -180.0, -5, -180), (4.99, -0.01, 0, -5), (-90.0, 5.0, -90, 5)]
     df = spark.createDataFrame(places, "la double, lo double, lat int, lon int")
