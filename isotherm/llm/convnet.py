@@ -8,6 +8,8 @@ and a logistic layer turns those into a probability.
 
 from __future__ import annotations
 
+import copy
+
 import numpy as np
 import pyarrow as pa
 
@@ -48,6 +50,18 @@ class ConvNet:
         self.weights = {k: (draw.normal(0, 0.3 if k != "words" else 0.1, s) if k[:5] not in ("bias", "level") else np.zeros(s)).astype(np.float32)
                         for k, s in shapes.items()}
 
+    def flat(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([w.ravel() for w in self.weights.values()])
+
+    def moved(self, by: np.ndarray) -> ConvNet:
+        """A copy whose weights, in the order of ``flat``, differ by ``by``."""
+        other = copy.copy(self)
+        ends = np.cumsum([w.size for w in self.weights.values()])[:-1]
+        other.weights = {k: (w + part.reshape(w.shape)).astype(np.float32)
+                         for (k, w), part in zip(self.weights.items(), np.split(by, ends))}
+        return other
+
     def _responses(self, keys: np.ndarray, bounds: np.ndarray):
         """Per width: each text's highest responses and, lazily, their places."""
         vectors = self.weights["words"][keys].sum(axis=1)
@@ -74,15 +88,16 @@ class ConvNet:
             out.append(self._logits(word_buckets(words, splitter), words.bounds))
         return 1 / (1 + np.exp(-np.concatenate(out).astype(np.float64)))
 
-    def fit(self, texts: pa.Array, labels: np.ndarray, steps: int = 400, batch: int = 64, rate: float = 0.02) -> None:
-        """Adam on the logistic loss, both labels weighing the same."""
+    def fit(self, texts: pa.Array, labels: np.ndarray, share: float, steps: int = 400, batch: int = 64, rate: float = 0.02) -> None:
+        """Adam on the logistic loss. Both labels weigh the same where ``share`` of
+        the texts have label 1. Every text is used at least once."""
         splitter = WordSplitter(SEPARATORS, lower=True)
         rows = []
         for first, last in blocks(texts):
             words = splitter.split(texts.slice(first, last - first))
             keys = word_buckets(words, splitter)
             rows += [keys[a:b] for a, b in zip(words.bounds, words.bounds[1:])]
-        weight = np.where(labels == 1, 0.5 / max(labels.mean(), 1e-9), 0.5 / max(1 - labels.mean(), 1e-9))
+        weight = np.where(labels == 1, 0.5 / max(share, 1e-9), 0.5 / max(1 - share, 1e-9))
         first = {k: np.zeros_like(v) for k, v in self.weights.items()}
         second = {k: np.zeros_like(v) for k, v in self.weights.items()}
         draw, step = np.random.default_rng(11), 0

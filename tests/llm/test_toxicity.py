@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from isotherm.llm import toxicity
 
@@ -35,3 +36,18 @@ def test_odd_rows_and_missing_labels(spark, documents):
     none = documents.select("doc_id", "toxic").where("false")
     assert toxicity.clean_documents(odd, none).count() == 3
     assert toxicity.clean_documents(odd.where("false"), none).count() == 0
+
+
+def test_every_label_is_learnt_from(spark, monkeypatch):
+    """Made-up texts, more than one task learns from at a time."""
+    number = F.col("id") % 30
+    documents = spark.range(9000).select(
+        F.col("id").alias("doc_id"), F.concat_ws(" ", *[F.concat(F.lit(w), number) for w in ("la", "mo", "ri")], F.when(
+            F.col("id") % 2 == 1, "grumf")).alias("text"), F.lit("en").alias("lang"), (F.col("id") % 2).alias("toxic"))
+    learnt, taught = [], toxicity._taught
+    monkeypatch.setattr(toxicity, "_taught", lambda net, lessons, *a, **k: learnt.append(lessons.count()) or taught(net, lessons, *a, **k))
+    model = toxicity.train(documents, documents.select("doc_id", "toxic"), shard_bytes=50_000)
+    # All but the fifth that is held back for the thresholds.
+    assert 7000 < learnt[-1] < 7400
+    wrong = (model.score(F.col("text")) >= model.threshold(F.col("lang"))).cast("int") != F.col("toxic")
+    assert documents.where(wrong).count() == 0
