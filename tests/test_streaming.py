@@ -79,6 +79,19 @@ def test_many_small_files_make_one_batch(spark, tmp_path):
     assert [tuple(r)[1:] for r in jobs.read_deviation_alerts(spark, out).collect()] == [(3.0, 19.5, 16.5)]
 
 
+def test_many_files_are_listed_in_few_tasks(spark, tmp_path):
+    """Sixty files of one reading each, made up for the test."""
+    root, out = str(tmp_path / "in"), str(tmp_path / "out")
+    _write(root, {f"landing/by_country/2016-08-01/{i:02d}.csv": [HEADER, "1990-01-01,1.0,0.1,Aland"] for i in range(60)},
+           time.time() - 3600)
+    query = jobs.start_arrivals_by_day(spark, root, out, str(tmp_path / "cp"))
+    jobs.run(query)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) < 60
+    assert [(r.files, r.lines) for r in jobs.read_arrivals_by_day(spark, out).collect()] == [(60, 120)]
+
+
 def test_late_rows_are_dropped_after_their_window_closes(spark, tmp_path):
     """Load-ordered panel files (made up for the test): the fourth file holds
     a row loaded four weeks before the latest load seen, after its weekly
