@@ -92,6 +92,26 @@ def test_many_files_are_listed_in_few_tasks(spark, tmp_path):
     assert [(r.files, r.lines) for r in jobs.read_arrivals_by_day(spark, out).collect()] == [(60, 120)]
 
 
+def test_monthly_state_is_kept_in_few_partitions(spark, tmp_path):
+    """Two hundred partitions would be written in every micro-batch for a few months.
+    The session keeps its own setting."""
+    root, out = str(tmp_path / "in"), str(tmp_path / "out")
+    _write(root, WAVE_ONE, time.time() - 3600)
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "200")
+    try:
+        query = jobs.start_panel_mean(spark, root, out, str(tmp_path / "cp"))
+        jobs.run(query)
+        assert spark.conf.get(key) == "200"
+    finally:
+        spark.conf.set(key, before)
+    states = [s["numShufflePartitions"] for p in query.recentProgress for s in p["stateOperators"]]
+    assert states and set(states) == {spark.sparkContext.defaultParallelism}
+    assert {(str(r.dt), r.total, r.n) for r in jobs.read_panel_mean(spark, out).collect()} == {
+        ("1990-01-01", 30.0, 2), ("1990-02-01", 0.0, 1), ("1990-03-01", 7.5, 1)}
+
+
 def test_late_rows_are_dropped_after_their_window_closes(spark, tmp_path):
     """Load-ordered panel files (made up for the test): the fourth file holds
     a row loaded four weeks before the latest load seen, after its weekly
